@@ -136,3 +136,29 @@ def require_valid(validation: DataFrame) -> dict[str, int]:
     if bad:
         raise InvalidReferenceTables(f"invalid lookup tables: {', '.join(sorted(bad))}")
     return {r.table_name: int(r.row_count) for r in rows}
+
+
+# Model prefix of a coefficient name and the scoring model it denotes.
+MODEL_PREFIXES = {"CE": "Community", "INS": "Institutional", "NE": "New_Enrollee"}
+
+
+def coefficients_to_long(wide: DataFrame) -> DataFrame:
+    """Reshape a coefficient sheet with one column per factor into the weight lookup.
+
+    Each column becomes a row: ``factor_code`` is the column name, the text
+    before its first underscore names the model and the rest is the
+    variable. Every row of the sheet is unpivoted, so sheets for several
+    model versions stack.
+    """
+    cols = list(wide.columns)
+    long = wide.select(
+        *[F.col(f"`{c}`").cast(T.DecimalType(18, 3)).alias(c) for c in cols]
+    ).unpivot([], cols, "factor_code", "weight")
+    prefix = F.substring_index("factor_code", "_", 1)
+    models = F.create_map(*[x for k, v in MODEL_PREFIXES.items() for x in (F.lit(k), F.lit(v))])
+    return long.select(
+        "factor_code",
+        "weight",
+        models[prefix].alias("model_type"),
+        F.expr("substr(factor_code, instr(factor_code, '_') + 1)").alias("variable_code"),
+    )

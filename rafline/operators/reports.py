@@ -22,9 +22,9 @@ def risk_trend_by_year(scores: DataFrame) -> DataFrame:
     """Member rows and mean score components per payment year (NULL is a year)."""
     return scores.groupBy("payment_year").agg(
         F.count(F.lit(1)).alias("member_rows"),
-        F.avg("raw_raf_score").cast("double").alias("avg_raf"),
-        F.avg("demographic_weight").cast("double").alias("avg_demographic"),
-        F.avg("disease_weight").cast("double").alias("avg_disease"),
+        F.avg(F.col("raw_raf_score").cast("double")).alias("avg_raf"),
+        F.avg(F.col("demographic_weight").cast("double")).alias("avg_demographic"),
+        F.avg(F.col("disease_weight").cast("double")).alias("avg_disease"),
     )
 
 
@@ -58,7 +58,7 @@ def score_profile(scores: DataFrame) -> DataFrame:
     return scores.agg(
         F.count(F.lit(1)).alias("score_rows"),
         F.count_distinct("patient_id_hash").alias("distinct_patients"),
-        F.avg("raw_raf_score").cast("double").alias("mean_raf"),
+        F.avg(F.col("raw_raf_score").cast("double")).alias("mean_raf"),
         F.max("raw_raf_score").alias("max_raf"),
         F.count_if(F.col("raw_raf_score") < 0).alias("negative_scores"),
         F.count_if(F.col("disease_weight") > 0).alias("rows_with_disease"),

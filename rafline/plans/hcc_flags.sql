@@ -1,0 +1,298 @@
+with
+-- Silver: gate blank keys, pseudonymize, type, clean codes, keep the best version per claim.
+gated as (
+    select *,
+        md5(concat_ws('|',
+        coalesce("DESYNPUF_ID", chr(1)),
+        coalesce("CLM_ID", chr(1)),
+        coalesce("SEGMENT", chr(1)),
+        coalesce("CLM_FROM_DT", chr(1)),
+        coalesce("CLM_THRU_DT", chr(1)),
+        coalesce("PRVDR_NUM", chr(1)),
+        coalesce("CLM_PMT_AMT", chr(1)),
+        coalesce("NCH_PRMRY_PYR_CLM_PD_AMT", chr(1)),
+        coalesce("AT_PHYSN_NPI", chr(1)),
+        coalesce("OP_PHYSN_NPI", chr(1)),
+        coalesce("OT_PHYSN_NPI", chr(1)),
+        coalesce("CLM_ADMSN_DT", chr(1)),
+        coalesce("ADMTNG_ICD9_DGNS_CD", chr(1)),
+        coalesce("CLM_PASS_THRU_PER_DIEM_AMT", chr(1)),
+        coalesce("NCH_BENE_IP_DDCTBL_AMT", chr(1)),
+        coalesce("NCH_BENE_PTA_COINSRNC_LBLTY_AM", chr(1)),
+        coalesce("NCH_BENE_BLOOD_DDCTBL_LBLTY_AM", chr(1)),
+        coalesce("CLM_UTLZN_DAY_CNT", chr(1)),
+        coalesce("NCH_BENE_DSCHRG_DT", chr(1)),
+        coalesce("CLM_DRG_CD", chr(1)),
+        coalesce("ICD9_DGNS_CD_1", chr(1)),
+        coalesce("ICD9_DGNS_CD_2", chr(1)),
+        coalesce("ICD9_DGNS_CD_3", chr(1)),
+        coalesce("ICD9_DGNS_CD_4", chr(1)),
+        coalesce("ICD9_DGNS_CD_5", chr(1)),
+        coalesce("ICD9_DGNS_CD_6", chr(1)),
+        coalesce("ICD9_DGNS_CD_7", chr(1)),
+        coalesce("ICD9_DGNS_CD_8", chr(1)),
+        coalesce("ICD9_DGNS_CD_9", chr(1)),
+        coalesce("ICD9_DGNS_CD_10", chr(1)),
+        coalesce("ICD9_PRCDR_CD_1", chr(1)),
+        coalesce("ICD9_PRCDR_CD_2", chr(1)),
+        coalesce("ICD9_PRCDR_CD_3", chr(1)),
+        coalesce("ICD9_PRCDR_CD_4", chr(1)),
+        coalesce("ICD9_PRCDR_CD_5", chr(1)),
+        coalesce("ICD9_PRCDR_CD_6", chr(1)),
+        coalesce("updated_at", chr(1)))) as fp
+    from claim_feed
+    where "CLM_ID" is not null and "CLM_ID" <> '' and "DESYNPUF_ID" is not null and "DESYNPUF_ID" <> ''
+),
+typed as (
+    select * exclude ("DESYNPUF_ID", "CLM_ID", "CLM_PMT_AMT", "NCH_PRMRY_PYR_CLM_PD_AMT",
+                      "CLM_UTLZN_DAY_CNT", "CLM_FROM_DT", "CLM_THRU_DT")
+        replace (trim(upper("ICD9_DGNS_CD_1")) as "ICD9_DGNS_CD_1",
+        trim(upper("ICD9_DGNS_CD_2")) as "ICD9_DGNS_CD_2",
+        trim(upper("ICD9_DGNS_CD_3")) as "ICD9_DGNS_CD_3",
+        trim(upper("ICD9_DGNS_CD_4")) as "ICD9_DGNS_CD_4",
+        trim(upper("ICD9_DGNS_CD_5")) as "ICD9_DGNS_CD_5",
+        trim(upper("ICD9_DGNS_CD_6")) as "ICD9_DGNS_CD_6",
+        trim(upper("ICD9_DGNS_CD_7")) as "ICD9_DGNS_CD_7",
+        trim(upper("ICD9_DGNS_CD_8")) as "ICD9_DGNS_CD_8",
+        trim(upper("ICD9_DGNS_CD_9")) as "ICD9_DGNS_CD_9",
+        trim(upper("ICD9_DGNS_CD_10")) as "ICD9_DGNS_CD_10",
+        trim(upper("ICD9_PRCDR_CD_1")) as "ICD9_PRCDR_CD_1",
+        trim(upper("ICD9_PRCDR_CD_2")) as "ICD9_PRCDR_CD_2",
+        trim(upper("ICD9_PRCDR_CD_3")) as "ICD9_PRCDR_CD_3",
+        trim(upper("ICD9_PRCDR_CD_4")) as "ICD9_PRCDR_CD_4",
+        trim(upper("ICD9_PRCDR_CD_5")) as "ICD9_PRCDR_CD_5",
+        trim(upper("ICD9_PRCDR_CD_6")) as "ICD9_PRCDR_CD_6"),
+        "CLM_ID" as claim_id,
+        try_cast("CLM_PMT_AMT" as decimal(18,2)) as claim_payment_amount,
+        try_cast("NCH_PRMRY_PYR_CLM_PD_AMT" as decimal(18,2)) as primary_payer_paid_amount,
+        "CLM_UTLZN_DAY_CNT" as utilization_days,
+        case when regexp_full_match("CLM_FROM_DT", '[0-9]{8}') then cast(try_strptime("CLM_FROM_DT", '%Y%m%d') as date) end as claim_start_date,
+        case when regexp_full_match("CLM_THRU_DT", '[0-9]{8}') then cast(try_strptime("CLM_THRU_DT", '%Y%m%d') as date) end as claim_end_date,
+        lower(sha256("DESYNPUF_ID" || 'rafline-dev-salt')) as patient_id_hash
+    from gated
+),
+silver as (
+    select * exclude (fp),
+        date_diff('day', claim_start_date, claim_end_date) as length_of_stay_days,
+        coalesce(claim_payment_amount < 0, false) as is_payment_adjustment,
+        cast(coalesce(year(claim_start_date), 1900) as integer) as claim_year
+    from typed
+    qualify row_number() over (
+        partition by patient_id_hash, claim_id
+        order by claim_start_date asc nulls last, updated_at desc nulls last, fp asc) = 1
+),
+codes as (
+    select patient_id_hash, claim_id, claim_year, 1 as slot, "ICD9_DGNS_CD_1" as icd9_code from silver where "ICD9_DGNS_CD_1" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 2 as slot, "ICD9_DGNS_CD_2" as icd9_code from silver where "ICD9_DGNS_CD_2" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 3 as slot, "ICD9_DGNS_CD_3" as icd9_code from silver where "ICD9_DGNS_CD_3" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 4 as slot, "ICD9_DGNS_CD_4" as icd9_code from silver where "ICD9_DGNS_CD_4" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 5 as slot, "ICD9_DGNS_CD_5" as icd9_code from silver where "ICD9_DGNS_CD_5" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 6 as slot, "ICD9_DGNS_CD_6" as icd9_code from silver where "ICD9_DGNS_CD_6" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 7 as slot, "ICD9_DGNS_CD_7" as icd9_code from silver where "ICD9_DGNS_CD_7" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 8 as slot, "ICD9_DGNS_CD_8" as icd9_code from silver where "ICD9_DGNS_CD_8" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 9 as slot, "ICD9_DGNS_CD_9" as icd9_code from silver where "ICD9_DGNS_CD_9" is not null
+    union all
+    select patient_id_hash, claim_id, claim_year, 10 as slot, "ICD9_DGNS_CD_10" as icd9_code from silver where "ICD9_DGNS_CD_10" is not null
+),
+-- Conditions: distinct categories per patient-year; suppressed when a parent is present.
+present as (
+    select distinct c.patient_id_hash, c.claim_year, x.cc_category
+    from codes c join icd9_crosswalk x on c.icd9_code = x.icd9_code
+),
+conditions as (
+    select p.*,
+        not exists (
+            select 1 from hcc_hierarchy h join present q
+              on q.cc_category = h.parent_hcc
+             and q.patient_id_hash = p.patient_id_hash
+             and q.claim_year = p.claim_year
+            where h.excluded_hcc = p.cc_category) as kept
+    from present p
+)
+select patient_id_hash, claim_year,
+    max(case when cc_category = 1 and kept then 1 else 0 end) as hcc_1,
+    max(case when cc_category = 2 and kept then 1 else 0 end) as hcc_2,
+    max(case when cc_category = 3 and kept then 1 else 0 end) as hcc_3,
+    max(case when cc_category = 4 and kept then 1 else 0 end) as hcc_4,
+    max(case when cc_category = 5 and kept then 1 else 0 end) as hcc_5,
+    max(case when cc_category = 6 and kept then 1 else 0 end) as hcc_6,
+    max(case when cc_category = 7 and kept then 1 else 0 end) as hcc_7,
+    max(case when cc_category = 8 and kept then 1 else 0 end) as hcc_8,
+    max(case when cc_category = 9 and kept then 1 else 0 end) as hcc_9,
+    max(case when cc_category = 10 and kept then 1 else 0 end) as hcc_10,
+    max(case when cc_category = 11 and kept then 1 else 0 end) as hcc_11,
+    max(case when cc_category = 12 and kept then 1 else 0 end) as hcc_12,
+    max(case when cc_category = 13 and kept then 1 else 0 end) as hcc_13,
+    max(case when cc_category = 14 and kept then 1 else 0 end) as hcc_14,
+    max(case when cc_category = 15 and kept then 1 else 0 end) as hcc_15,
+    max(case when cc_category = 16 and kept then 1 else 0 end) as hcc_16,
+    max(case when cc_category = 17 and kept then 1 else 0 end) as hcc_17,
+    max(case when cc_category = 18 and kept then 1 else 0 end) as hcc_18,
+    max(case when cc_category = 19 and kept then 1 else 0 end) as hcc_19,
+    max(case when cc_category = 20 and kept then 1 else 0 end) as hcc_20,
+    max(case when cc_category = 21 and kept then 1 else 0 end) as hcc_21,
+    max(case when cc_category = 22 and kept then 1 else 0 end) as hcc_22,
+    max(case when cc_category = 23 and kept then 1 else 0 end) as hcc_23,
+    max(case when cc_category = 24 and kept then 1 else 0 end) as hcc_24,
+    max(case when cc_category = 25 and kept then 1 else 0 end) as hcc_25,
+    max(case when cc_category = 26 and kept then 1 else 0 end) as hcc_26,
+    max(case when cc_category = 27 and kept then 1 else 0 end) as hcc_27,
+    max(case when cc_category = 28 and kept then 1 else 0 end) as hcc_28,
+    max(case when cc_category = 29 and kept then 1 else 0 end) as hcc_29,
+    max(case when cc_category = 30 and kept then 1 else 0 end) as hcc_30,
+    max(case when cc_category = 31 and kept then 1 else 0 end) as hcc_31,
+    max(case when cc_category = 32 and kept then 1 else 0 end) as hcc_32,
+    max(case when cc_category = 33 and kept then 1 else 0 end) as hcc_33,
+    max(case when cc_category = 34 and kept then 1 else 0 end) as hcc_34,
+    max(case when cc_category = 35 and kept then 1 else 0 end) as hcc_35,
+    max(case when cc_category = 36 and kept then 1 else 0 end) as hcc_36,
+    max(case when cc_category = 37 and kept then 1 else 0 end) as hcc_37,
+    max(case when cc_category = 38 and kept then 1 else 0 end) as hcc_38,
+    max(case when cc_category = 39 and kept then 1 else 0 end) as hcc_39,
+    max(case when cc_category = 40 and kept then 1 else 0 end) as hcc_40,
+    max(case when cc_category = 41 and kept then 1 else 0 end) as hcc_41,
+    max(case when cc_category = 42 and kept then 1 else 0 end) as hcc_42,
+    max(case when cc_category = 43 and kept then 1 else 0 end) as hcc_43,
+    max(case when cc_category = 44 and kept then 1 else 0 end) as hcc_44,
+    max(case when cc_category = 45 and kept then 1 else 0 end) as hcc_45,
+    max(case when cc_category = 46 and kept then 1 else 0 end) as hcc_46,
+    max(case when cc_category = 47 and kept then 1 else 0 end) as hcc_47,
+    max(case when cc_category = 48 and kept then 1 else 0 end) as hcc_48,
+    max(case when cc_category = 49 and kept then 1 else 0 end) as hcc_49,
+    max(case when cc_category = 50 and kept then 1 else 0 end) as hcc_50,
+    max(case when cc_category = 51 and kept then 1 else 0 end) as hcc_51,
+    max(case when cc_category = 52 and kept then 1 else 0 end) as hcc_52,
+    max(case when cc_category = 53 and kept then 1 else 0 end) as hcc_53,
+    max(case when cc_category = 54 and kept then 1 else 0 end) as hcc_54,
+    max(case when cc_category = 55 and kept then 1 else 0 end) as hcc_55,
+    max(case when cc_category = 56 and kept then 1 else 0 end) as hcc_56,
+    max(case when cc_category = 57 and kept then 1 else 0 end) as hcc_57,
+    max(case when cc_category = 58 and kept then 1 else 0 end) as hcc_58,
+    max(case when cc_category = 59 and kept then 1 else 0 end) as hcc_59,
+    max(case when cc_category = 60 and kept then 1 else 0 end) as hcc_60,
+    max(case when cc_category = 61 and kept then 1 else 0 end) as hcc_61,
+    max(case when cc_category = 62 and kept then 1 else 0 end) as hcc_62,
+    max(case when cc_category = 63 and kept then 1 else 0 end) as hcc_63,
+    max(case when cc_category = 64 and kept then 1 else 0 end) as hcc_64,
+    max(case when cc_category = 65 and kept then 1 else 0 end) as hcc_65,
+    max(case when cc_category = 66 and kept then 1 else 0 end) as hcc_66,
+    max(case when cc_category = 67 and kept then 1 else 0 end) as hcc_67,
+    max(case when cc_category = 68 and kept then 1 else 0 end) as hcc_68,
+    max(case when cc_category = 69 and kept then 1 else 0 end) as hcc_69,
+    max(case when cc_category = 70 and kept then 1 else 0 end) as hcc_70,
+    max(case when cc_category = 71 and kept then 1 else 0 end) as hcc_71,
+    max(case when cc_category = 72 and kept then 1 else 0 end) as hcc_72,
+    max(case when cc_category = 73 and kept then 1 else 0 end) as hcc_73,
+    max(case when cc_category = 74 and kept then 1 else 0 end) as hcc_74,
+    max(case when cc_category = 75 and kept then 1 else 0 end) as hcc_75,
+    max(case when cc_category = 76 and kept then 1 else 0 end) as hcc_76,
+    max(case when cc_category = 77 and kept then 1 else 0 end) as hcc_77,
+    max(case when cc_category = 78 and kept then 1 else 0 end) as hcc_78,
+    max(case when cc_category = 79 and kept then 1 else 0 end) as hcc_79,
+    max(case when cc_category = 80 and kept then 1 else 0 end) as hcc_80,
+    max(case when cc_category = 81 and kept then 1 else 0 end) as hcc_81,
+    max(case when cc_category = 82 and kept then 1 else 0 end) as hcc_82,
+    max(case when cc_category = 83 and kept then 1 else 0 end) as hcc_83,
+    max(case when cc_category = 84 and kept then 1 else 0 end) as hcc_84,
+    max(case when cc_category = 85 and kept then 1 else 0 end) as hcc_85,
+    max(case when cc_category = 86 and kept then 1 else 0 end) as hcc_86,
+    max(case when cc_category = 87 and kept then 1 else 0 end) as hcc_87,
+    max(case when cc_category = 88 and kept then 1 else 0 end) as hcc_88,
+    max(case when cc_category = 89 and kept then 1 else 0 end) as hcc_89,
+    max(case when cc_category = 90 and kept then 1 else 0 end) as hcc_90,
+    max(case when cc_category = 91 and kept then 1 else 0 end) as hcc_91,
+    max(case when cc_category = 92 and kept then 1 else 0 end) as hcc_92,
+    max(case when cc_category = 93 and kept then 1 else 0 end) as hcc_93,
+    max(case when cc_category = 94 and kept then 1 else 0 end) as hcc_94,
+    max(case when cc_category = 95 and kept then 1 else 0 end) as hcc_95,
+    max(case when cc_category = 96 and kept then 1 else 0 end) as hcc_96,
+    max(case when cc_category = 97 and kept then 1 else 0 end) as hcc_97,
+    max(case when cc_category = 98 and kept then 1 else 0 end) as hcc_98,
+    max(case when cc_category = 99 and kept then 1 else 0 end) as hcc_99,
+    max(case when cc_category = 100 and kept then 1 else 0 end) as hcc_100,
+    max(case when cc_category = 101 and kept then 1 else 0 end) as hcc_101,
+    max(case when cc_category = 102 and kept then 1 else 0 end) as hcc_102,
+    max(case when cc_category = 103 and kept then 1 else 0 end) as hcc_103,
+    max(case when cc_category = 104 and kept then 1 else 0 end) as hcc_104,
+    max(case when cc_category = 105 and kept then 1 else 0 end) as hcc_105,
+    max(case when cc_category = 106 and kept then 1 else 0 end) as hcc_106,
+    max(case when cc_category = 107 and kept then 1 else 0 end) as hcc_107,
+    max(case when cc_category = 108 and kept then 1 else 0 end) as hcc_108,
+    max(case when cc_category = 109 and kept then 1 else 0 end) as hcc_109,
+    max(case when cc_category = 110 and kept then 1 else 0 end) as hcc_110,
+    max(case when cc_category = 111 and kept then 1 else 0 end) as hcc_111,
+    max(case when cc_category = 112 and kept then 1 else 0 end) as hcc_112,
+    max(case when cc_category = 113 and kept then 1 else 0 end) as hcc_113,
+    max(case when cc_category = 114 and kept then 1 else 0 end) as hcc_114,
+    max(case when cc_category = 115 and kept then 1 else 0 end) as hcc_115,
+    max(case when cc_category = 116 and kept then 1 else 0 end) as hcc_116,
+    max(case when cc_category = 117 and kept then 1 else 0 end) as hcc_117,
+    max(case when cc_category = 118 and kept then 1 else 0 end) as hcc_118,
+    max(case when cc_category = 119 and kept then 1 else 0 end) as hcc_119,
+    max(case when cc_category = 120 and kept then 1 else 0 end) as hcc_120,
+    max(case when cc_category = 121 and kept then 1 else 0 end) as hcc_121,
+    max(case when cc_category = 122 and kept then 1 else 0 end) as hcc_122,
+    max(case when cc_category = 123 and kept then 1 else 0 end) as hcc_123,
+    max(case when cc_category = 124 and kept then 1 else 0 end) as hcc_124,
+    max(case when cc_category = 125 and kept then 1 else 0 end) as hcc_125,
+    max(case when cc_category = 126 and kept then 1 else 0 end) as hcc_126,
+    max(case when cc_category = 127 and kept then 1 else 0 end) as hcc_127,
+    max(case when cc_category = 128 and kept then 1 else 0 end) as hcc_128,
+    max(case when cc_category = 129 and kept then 1 else 0 end) as hcc_129,
+    max(case when cc_category = 130 and kept then 1 else 0 end) as hcc_130,
+    max(case when cc_category = 131 and kept then 1 else 0 end) as hcc_131,
+    max(case when cc_category = 132 and kept then 1 else 0 end) as hcc_132,
+    max(case when cc_category = 133 and kept then 1 else 0 end) as hcc_133,
+    max(case when cc_category = 134 and kept then 1 else 0 end) as hcc_134,
+    max(case when cc_category = 135 and kept then 1 else 0 end) as hcc_135,
+    max(case when cc_category = 136 and kept then 1 else 0 end) as hcc_136,
+    max(case when cc_category = 137 and kept then 1 else 0 end) as hcc_137,
+    max(case when cc_category = 138 and kept then 1 else 0 end) as hcc_138,
+    max(case when cc_category = 139 and kept then 1 else 0 end) as hcc_139,
+    max(case when cc_category = 140 and kept then 1 else 0 end) as hcc_140,
+    max(case when cc_category = 141 and kept then 1 else 0 end) as hcc_141,
+    max(case when cc_category = 142 and kept then 1 else 0 end) as hcc_142,
+    max(case when cc_category = 143 and kept then 1 else 0 end) as hcc_143,
+    max(case when cc_category = 144 and kept then 1 else 0 end) as hcc_144,
+    max(case when cc_category = 145 and kept then 1 else 0 end) as hcc_145,
+    max(case when cc_category = 146 and kept then 1 else 0 end) as hcc_146,
+    max(case when cc_category = 147 and kept then 1 else 0 end) as hcc_147,
+    max(case when cc_category = 148 and kept then 1 else 0 end) as hcc_148,
+    max(case when cc_category = 149 and kept then 1 else 0 end) as hcc_149,
+    max(case when cc_category = 150 and kept then 1 else 0 end) as hcc_150,
+    max(case when cc_category = 151 and kept then 1 else 0 end) as hcc_151,
+    max(case when cc_category = 152 and kept then 1 else 0 end) as hcc_152,
+    max(case when cc_category = 153 and kept then 1 else 0 end) as hcc_153,
+    max(case when cc_category = 154 and kept then 1 else 0 end) as hcc_154,
+    max(case when cc_category = 155 and kept then 1 else 0 end) as hcc_155,
+    max(case when cc_category = 156 and kept then 1 else 0 end) as hcc_156,
+    max(case when cc_category = 157 and kept then 1 else 0 end) as hcc_157,
+    max(case when cc_category = 158 and kept then 1 else 0 end) as hcc_158,
+    max(case when cc_category = 159 and kept then 1 else 0 end) as hcc_159,
+    max(case when cc_category = 160 and kept then 1 else 0 end) as hcc_160,
+    max(case when cc_category = 161 and kept then 1 else 0 end) as hcc_161,
+    max(case when cc_category = 162 and kept then 1 else 0 end) as hcc_162,
+    max(case when cc_category = 163 and kept then 1 else 0 end) as hcc_163,
+    max(case when cc_category = 164 and kept then 1 else 0 end) as hcc_164,
+    max(case when cc_category = 165 and kept then 1 else 0 end) as hcc_165,
+    max(case when cc_category = 166 and kept then 1 else 0 end) as hcc_166,
+    max(case when cc_category = 167 and kept then 1 else 0 end) as hcc_167,
+    max(case when cc_category = 168 and kept then 1 else 0 end) as hcc_168,
+    max(case when cc_category = 169 and kept then 1 else 0 end) as hcc_169,
+    max(case when cc_category = 170 and kept then 1 else 0 end) as hcc_170,
+    max(case when cc_category = 171 and kept then 1 else 0 end) as hcc_171,
+    max(case when cc_category = 172 and kept then 1 else 0 end) as hcc_172,
+    max(case when cc_category = 173 and kept then 1 else 0 end) as hcc_173,
+    max(case when cc_category = 174 and kept then 1 else 0 end) as hcc_174,
+    max(case when cc_category = 175 and kept then 1 else 0 end) as hcc_175,
+    max(case when cc_category = 176 and kept then 1 else 0 end) as hcc_176,
+    max(case when cc_category = 177 and kept then 1 else 0 end) as hcc_177
+from conditions group by patient_id_hash, claim_year

@@ -35,9 +35,8 @@ DIAGNOSIS_SLOTS = tuple(f"ICD9_DGNS_CD_{i}" for i in range(1, 11))
 PROCEDURE_SLOTS = tuple(f"ICD9_PRCDR_CD_{i}" for i in range(1, 11))
 UNDATED_YEAR = 1900
 
-# The fields of one feed record, in feed order: everything the feed delivers
-# except the 45 HCPCS slots, which are always empty. A claim version's
-# fingerprint is taken over these fields.
+# The fields of one feed page record, in feed order: everything the feed
+# delivers except the 45 HCPCS slots, which pages leave out.
 FEED_RECORD_FIELDS = (
     "DESYNPUF_ID", "CLM_ID", "SEGMENT", "CLM_FROM_DT", "CLM_THRU_DT", "PRVDR_NUM",
     "CLM_PMT_AMT", "NCH_PRMRY_PYR_CLM_PD_AMT", "AT_PHYSN_NPI", "OP_PHYSN_NPI",
@@ -112,13 +111,14 @@ def derive_claim_fields(df: DataFrame, undated_year: int = UNDATED_YEAR) -> Data
 
 
 def with_fingerprint(bronze: DataFrame) -> DataFrame:
-    """Add the MD5 fingerprint of a record's raw fields, used to break ties.
+    """Add the MD5 fingerprint of a landed record, used to break ties.
 
-    Fields are joined with ``|``, a missing field counting as U+0001. Only
-    the fingerprint travels through the deduplication shuffle, not the
-    fields, so jobs reading a few Silver columns shuffle only those.
+    Every landed column takes part, in landing order, joined with ``|``; a
+    missing value counts as U+0001. Only the fingerprint travels through the
+    deduplication shuffle, not the columns, so jobs reading a few Silver
+    columns shuffle only those.
     """
-    present = [c for c in FEED_RECORD_FIELDS if c in bronze.columns]
+    present = [c for c in bronze.columns if c != FINGERPRINT]
     text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL_MARK)) for c in present])
     return bronze.withColumn(FINGERPRINT, F.md5(text))
 

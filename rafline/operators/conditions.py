@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rafline.operators.joins import lookup
+from rafline.settings import work_dir
 from rafline.sources.reference import MAX_HCC
 
 PATIENT_YEAR = ("patient_id_hash", "claim_year")
@@ -104,6 +105,7 @@ def hierarchy_closure(hierarchy: DataFrame, max_rounds: int = 16) -> DataFrame:
     checkpointed to keep the plan from doubling with it.
     """
     edges = hierarchy.select("parent_hcc", "excluded_hcc").distinct()
+    work_dir(hierarchy.sparkSession)
     reach = edges.checkpoint(eager=True)
     size = reach.count()
     for _ in range(max_rounds):

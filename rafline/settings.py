@@ -44,9 +44,8 @@ def work_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors"
         )
     local = tempfile.mkdtemp(prefix="rafline-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -21,7 +21,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _SYMBOLS = np.random.Generator(np.random.PCG64(20011)).integers(1, 1 << 64, 256, np.uint64) | np.uint64(1)
 _LETTERS = _SYMBOLS.copy()
 _LETTERS[65:91] = _SYMBOLS[97:123]
-_LETTERS[_SPACE] = 0
+#: Bytes outside words when punctuation is no part of them: ASCII signs and controls.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,14 +70,14 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash each word (A-Z lower-cased, split at ASCII white space).
+def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash each word, A-Z in lower case, between ``breaks`` (ASCII white space).
 
     Returns the hashes, the first byte of each word, and each text's word bounds.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
-    space = _SPACE[data]
+    space = breaks[data]
     first = ~space
     first[1:] &= space[:-1]
     edges = bounds[:-1][bounds[:-1] < len(data)]
@@ -86,7 +87,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.uint64), starts, np.zeros(len(bounds), np.int64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    values = _LETTERS[data[starts[0] :]] * powers(_BASE, int(lengths.max()))[place]
+    values = np.where(space[starts[0] :], np.uint64(0), _LETTERS[data[starts[0] :]] * powers(_BASE, int(lengths.max()))[place])
     return mix(np.add.reduceat(values, starts - starts[0])), starts, np.searchsorted(starts, bounds)
 
 

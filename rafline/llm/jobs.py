@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rafline.llm import fingerprints, jaccard_join, mixing, packing, repeats, sharding, topk
+from rafline.llm import fingerprints, html_text, jaccard_join, mixing, packing, quality, repeats, sharding, topk, toxicity
 from rafline.llm.tables import read
 
 
@@ -16,6 +16,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_documents(read(spark, data_dir, "documents"), width=3, percent=90)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract_main_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labelled ones."""
+    return toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good text, learned from the labelled ones."""
+    return quality.score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with small sources repeated and large ones thinned, in random order."""
     return mixing.mix_sources(read(spark, data_dir, "documents"))

@@ -207,22 +207,23 @@ def _keep_rest(unit: str):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes", whole: bool = False) -> DataFrame:
     """Every text without the passages of ``length`` or more that occur elsewhere.
 
     Takes any DataFrame with ``doc_id`` and ``text``. Returns one row per input row:
-    ``doc_id, row_key, n_bytes, n_removed, n_spans, kept_sha256, kept_text``. All
+    ``doc_id, row_key, n_bytes, n_removed, n_spans, kept_sha256, kept_text``, and with
+    ``whole`` the other columns in the struct ``row``. All
     copies of a passage go, so two rows with the same long text both end up empty.
     Null and empty texts have no spans and the digest of no bytes. ``unit="words"``
     compares words, with A-Z in lower case, and removes a word with the space after
     it. Where a byte span cuts a character, ``kept_text`` leaves its rest out; the
-    digest holds the exact bytes. Other columns of ``docs`` are not read.
+    digest holds the exact bytes.
     """
-    texts = tables.keyed(docs)
-    spans = repeated_spans(texts, length, unit)
+    others = [F.struct(F.lit(True).alias("_"), *(F.col(c) for c in docs.columns if c != "text")).alias("row")] * whole
+    texts = tables.keyed(docs, *others)
+    spans = repeated_spans(texts.select("doc_id", "row_key", "text"), length, unit)
     spans = spans.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return (
-        texts.join(spans, tables.same_row(texts, spans), "left")
-        .select(texts["doc_id"], texts["row_key"], "text", "spans")
-        .mapInArrow(_keep_rest(unit), f"{_KEY}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-    )
+    keys = [texts[c] for c in texts.columns if c != "text"]
+    joined = texts.join(spans, tables.same_row(texts, spans), "left").select(*keys, "text", "spans")
+    made = [F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans")] + [F.lit("").alias(c) for c in ("kept_sha256", "kept_text")]
+    return joined.mapInArrow(_keep_rest(unit), joined.drop("text", "spans").select("*", *made).schema)

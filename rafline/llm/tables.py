@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rafline.settings import work_dir
@@ -14,8 +14,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``row_key`` and ``text``, with null texts as empty ones.
+def keyed(docs: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id``, ``row_key``, ``text`` and ``others``, with null texts as empty ones.
 
     The key tells rows apart that share an id or have none; rows equal in id
     and text share a key and get equal results.
@@ -24,6 +24,7 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("doc_id", "text").alias("row_key"),
         F.coalesce("text", F.lit("")).alias("text"),
+        *others,
     )
 
 

@@ -53,9 +53,8 @@ def _count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             state = {s["query_id"]: s for s in row["state"]}
             out = []
             for query, _, found in _scores(row):
-                low, step, need = (state[query][c] for c in ("low", "step", "need"))
-                bins = (found - low) // step
-                bins, counts = np.unique(bins[(bins >= 0) & (bins < BINS)], return_counts=True)
+                low, high, step, need = (state[query][c] for c in ("low", "high", "step", "need"))
+                bins, counts = np.unique((found[(found >= low) & (found < high)] - low) // step, return_counts=True)
                 top = max(0, len(bins) - 1 - int(np.searchsorted(np.cumsum(counts[::-1]), need)))
                 out += [(query, int(b), int(n)) for b, n in zip(bins[top:], counts[top:])]
             columns = zip(*out) if out else ((), (), ())
@@ -109,12 +108,12 @@ def nearest(vectors: DataFrame, is_query: str = "vec_id % 50 = 0", k: int = 5, s
         .applyInArrow(_pack, "block long, query_ids binary, queries binary, vec_ids binary, vectors binary")
     )
 
-    step = -(-2 * reach // BINS)
-    state = rows.filter("is_query").select(F.col("vec_id").alias("query_id"), F.lit(-reach).alias("low"), F.lit(step).alias("step"), F.lit(k).cast("long").alias("need"))
+    step = -(-(2 * reach + 1) // BINS)
+    state = rows.filter("is_query").select(F.col("vec_id").alias("query_id"), F.lit(-reach).alias("low"), F.lit(reach + 1).alias("high"), F.lit(step).alias("step"), F.lit(k).cast("long").alias("need"))
 
     def with_state(state: DataFrame) -> DataFrame:
         own = state.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))
-        return packed.join(own.groupBy("block").agg(F.collect_list(F.struct("query_id", "low", "step", "need")).alias("state")), "block")
+        return packed.join(own.groupBy("block").agg(F.collect_list(F.struct("query_id", "low", "high", "step", "need")).alias("state")), "block")
 
     above = Window.partitionBy("query_id").orderBy(F.desc("bin"))
     while True:
@@ -123,10 +122,13 @@ def nearest(vectors: DataFrame, is_query: str = "vec_id % 50 = 0", k: int = 5, s
         # The bin that holds the kth score, or the last one where there are fewer scores.
         reached = F.max(F.when(F.col("upto") >= F.col("need"), F.struct("bin", (F.col("upto") - F.col("n")).alias("over"))))
         last = F.min(F.struct("bin", (F.col("upto") - F.col("n")).alias("over")))
-        held = ranked.groupBy("query_id", "low", "step", "need").agg(F.coalesce(reached, last).alias("held"))
+        held = ranked.groupBy("query_id", "low", "high", "step", "need").agg(F.coalesce(reached, last).alias("held"))
         finer = -(-step // BINS)
+        low = F.col("low") + F.col("held.bin") * F.col("step")
         state = tables.cut(
-            held.select("query_id", (F.col("low") + F.col("held.bin") * F.col("step")).alias("low"), F.lit(finer).cast("long").alias("step"), (F.col("need") - F.col("held.over")).alias("need"))
+            held.select(
+                "query_id", low.alias("low"), (low + F.col("step")).alias("high"), F.lit(finer).cast("long").alias("step"), (F.col("need") - F.col("held.over")).alias("need")
+            )
         )
         if step == 1:
             break

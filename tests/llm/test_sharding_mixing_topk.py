@@ -52,12 +52,13 @@ def test_nearest_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk, "QUERY_BLOCK", 5)
     rng = random.Random(4)
     vectors = {i: [rng.gauss(0, 1) for _ in range(8)] for i in range(400)}
+    vectors |= {i: [rng.random() / 4 for _ in range(8)] for i in range(700, 1000)}  # scores close together
     vectors |= {i: [0.5] * 8 for i in range(400, 700)}
     odd = [(None, [1.0] * 8), (1000, None), (1001, [None] + [9.0] * 7), (1050, [float("nan")] * 8), (1051, [float("inf")] * 8), (1002, []), (7, vectors[7])]
     table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>").selectExpr("*", "0 AS score")
     exact = {r["vec_id"]: [math.floor(256 * x) for x in r["embedding"]] for r in table.filter("vec_id < 1000").collect()}
     expected = []
-    for q in range(0, 700, 50):
+    for q in range(0, 1000, 50):
         scores = sorted((-sum(a * b for a, b in zip(exact[q], v)), i) for i, v in exact.items() if i != q)[:5]
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, topk.nearest(table).collect())) == expected

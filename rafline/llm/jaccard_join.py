@@ -142,21 +142,33 @@ class SignatureTree:
         most = int(np.bitwise_count(bitmaps[i] & bitmaps[j]).sum(dtype=np.int64)) + min(merged[i], merged[j])
         return most * (100 + self.percent) >= self.percent * (low[i] + low[j])
 
+    def _open_pairs(self, i: int, j: int) -> list[tuple[int, int]]:
+        """Pairs of sets below two lowest nodes that may link and are not connected yet."""
+        bitmaps, sizes, _, merged = self.levels[0]
+        a, b = (slice(k * FANOUT, (k + 1) * FANOUT) for k in (i, j))
+        most = np.bitwise_count(bitmaps[a, None] & bitmaps[None, b]).sum(2, dtype=np.int64) + np.minimum.outer(merged[a], merged[b])
+        may = most * (100 + self.percent) >= self.percent * np.add.outer(sizes[a], sizes[b])
+        left, right = np.nonzero(may & (self.labels[a, None] != self.labels[None, b]))
+        return [(i * FANOUT + x, j * FANOUT + y) for x, y in zip(left.tolist(), right.tolist()) if i != j or x < y]
+
     def links(self) -> Iterator[tuple[int, int]]:
         """Links enough to connect every two sets that a chain of links connects."""
         stack = [(len(self.levels) - 1, 0, 0)]
         while stack:
             level, i, j = stack.pop()
-            if level and (i == j or self._may_link(level, i, j)):
+            if i != j and not self._may_link(level, i, j):
+                continue
+            if level > 1:
                 n = len(self.levels[level - 1][1])
                 left, right = (range(k * FANOUT, min(n, (k + 1) * FANOUT)) for k in (i, j))
-                stack += [(level - 1, a, b) for a in left for b in right if a <= b]
-            elif not level and i != j and self._may_link(0, i, j):
-                a, b = self.sets[i], self.sets[j]
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                if 100 * both >= self.percent * (len(a) + len(b) - both):
-                    self.labels[self.labels == self.labels[j]] = self.labels[i]
-                    yield self.order[i], self.order[j]
+                stack += [(level - 1, a, b) for a in left for b in right if i != j or a <= b]
+                continue
+            for a, b in self._open_pairs(i, j):
+                if self.labels[a] != self.labels[b]:
+                    both = len(np.intersect1d(self.sets[a], self.sets[b], assume_unique=True))
+                    if 100 * both >= self.percent * (len(self.sets[a]) + len(self.sets[b]) - both):
+                        self.labels[self.labels == self.labels[b]] = self.labels[a]
+                        yield self.order[a], self.order[b]
 
 
 def _link_groups(width: int, percent: int):

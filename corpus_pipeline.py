@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rafline.llm import jaccard_join, mixing, packing, quality, repeats
+from rafline.llm import fingerprints, jaccard_join, mixing, packing, quality, repeats
 from rafline.llm.tables import read
 from rafline.settings import run_dir
 
@@ -28,8 +28,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep the first document of each class of near duplicates.
 
     Documents without words, or without an id, have no duplicates. Rows that share an id stay or go together.
+    At this threshold, hash ranges hold so few shingles that one common line would make
+    candidates of unrelated documents; bands of smallest hashes pick the candidates instead.
     """
-    classes = jaccard_join.similar_documents(docs)
+    classes = jaccard_join.similar_documents(docs, make_keys=fingerprints.band_keys)
     return docs.join(classes.filter("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

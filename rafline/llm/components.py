@@ -30,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns)
     state = None
-    links = links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct()
+    links = cut(links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct())
     while True:
         both = links.union(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         links = cut(_hang_below_least(_hang_below_least(both)))

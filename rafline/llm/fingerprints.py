@@ -21,7 +21,7 @@ from rafline.llm.jaccard_join import similar_documents
 
 WIDTH = 5
 PERMUTATIONS = 128
-BAND_ROWS = 5
+BAND_ROWS = 4
 BUCKET_CHARS = 16_000_000
 _DRAWN = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 32, (2, PERMUTATIONS), np.uint32)
 _FACTORS, _MASKS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
@@ -55,19 +55,23 @@ def likeness(a: np.ndarray, b: np.ndarray, a_filled: np.ndarray, b_filled: np.nd
     return np.where(a_filled & b_filled, np.clip((256 * equal - 1) / 255, 0, 1), (a_filled == b_filled).astype(float))
 
 
-def _band_keys(hashes: np.ndarray) -> np.ndarray:
-    bands = signatures(hashes, np.array([0, len(hashes)]))[0][: PERMUTATIONS // BAND_ROWS * BAND_ROWS].reshape(-1, BAND_ROWS)
-    packed = (bands.astype(np.uint64) << (np.arange(BAND_ROWS, dtype=np.uint64) * np.uint64(8))).sum(1, dtype=np.uint64)
-    return hashing.mix(packed + (np.arange(len(bands), dtype=np.uint64) << np.uint64(48)))
+def band_keys(hashes: np.ndarray) -> np.ndarray:
+    """One key for each band of ``BAND_ROWS`` smallest hashes of a shingle set."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    parts = [((short[i : i + 8192] ^ _MASKS[:, None]) * _FACTORS[:, None]).min(1) for i in range(0, len(short), 8192)]
+    key = np.arange(PERMUTATIONS // BAND_ROWS, dtype=np.uint64)
+    for column in np.min(parts, 0).reshape(-1, BAND_ROWS).T:
+        key = hashing.mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
+    return key
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 80) -> DataFrame:
     """Classes of near duplicates among texts that share a band of their fingerprints.
 
-    Exact Jaccard similarity decides on every link. A pair of similarity 0.8 shares a band
-    with a chance of over 0.999. Columns and odd rows are as in ``similar_documents``.
+    Exact Jaccard similarity decides on every link. A pair of similarity 0.8 shares no band with
+    a chance of 5 in 10**8, and less above. Columns and odd rows are as in ``similar_documents``.
     """
-    return similar_documents(docs, width, percent, _band_keys)
+    return similar_documents(docs, width, percent, band_keys)
 
 
 def _compare_neighbours(width: int):

@@ -96,7 +96,7 @@ def condition_flags(conditions: DataFrame, kept_only: bool = False, max_hcc: int
     )
 
 
-def hierarchy_closure(hierarchy: DataFrame, max_rounds: int = 16) -> DataFrame:
+def hierarchy_closure(hierarchy: DataFrame) -> DataFrame:
     """Transitive closure of the suppression edges, marking the given pairs.
 
     Path doubling: each round joins the reachable pairs with themselves, so
@@ -108,7 +108,7 @@ def hierarchy_closure(hierarchy: DataFrame, max_rounds: int = 16) -> DataFrame:
     work_dir(hierarchy.sparkSession)
     reach = edges.checkpoint(eager=True)
     size = reach.count()
-    for _ in range(max_rounds):
+    while True:
         left = reach.select(F.col("parent_hcc").alias("a"), F.col("excluded_hcc").alias("m"))
         right = reach.select(F.col("parent_hcc").alias("m"), F.col("excluded_hcc").alias("b"))
         longer = left.join(right, "m").select(

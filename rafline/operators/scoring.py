@@ -24,10 +24,10 @@ def model_weights(weights: DataFrame, model_type: str = "Community") -> DataFram
 
 
 def category_weights(weights: DataFrame, model_type: str = "Community") -> DataFrame:
-    """``(cc_category, weight)`` from the ``HCC<n>`` variables of one model."""
+    """``(cc_category, weight)`` from the ``HCC<n>`` variables of one model, ``n`` without leading zeros."""
     return (
         model_weights(weights, model_type)
-        .filter(F.col("variable_code").rlike(r"^HCC[0-9]+$"))
+        .filter(F.col("variable_code").rlike(r"^HCC(0|[1-9][0-9]*)$"))
         .select(F.substring("variable_code", 4, 10).cast("int").alias("cc_category"), "weight")
     )
 

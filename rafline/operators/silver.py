@@ -110,22 +110,30 @@ def derive_claim_fields(df: DataFrame, undated_year: int = UNDATED_YEAR) -> Data
     )
 
 
-def with_fingerprint(bronze: DataFrame) -> DataFrame:
+#: Feed columns that scoring, labels and reports read, besides the keys and the stamp.
+READ_COLUMNS = ("CLM_FROM_DT", "CLM_THRU_DT", "CLM_PMT_AMT", *(f"ICD9_DGNS_CD_{i}" for i in range(1, 11)))
+
+
+def with_fingerprint(bronze: DataFrame, every_column: bool = False) -> DataFrame:
     """Add the MD5 fingerprint of a landed record, used to break ties.
 
-    Every landed column takes part, in landing order, joined with ``|``; a
-    missing value counts as U+0001. Only the fingerprint travels through the
-    deduplication shuffle, not the columns, so jobs reading a few Silver
-    columns shuffle only those.
+    ``READ_COLUMNS`` take part, in landing order, joined with ``|``; a missing
+    value counts as U+0001. Versions that tie on them are equal to every job that
+    reads no other column, so such jobs scan only these. With ``every_column``, a
+    fingerprint of the whole record follows, for Silver tables stored in full width.
     """
     present = [c for c in bronze.columns if c != FINGERPRINT]
-    text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL_MARK)) for c in present])
-    return bronze.withColumn(FINGERPRINT, F.md5(text))
+
+    def digest(columns: list[str]) -> Column:
+        return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL_MARK)) for c in columns]))
+
+    read = digest([c for c in present if c in READ_COLUMNS])
+    return bronze.withColumn(FINGERPRINT, F.concat(read, digest(sorted(present))) if every_column else read)
 
 
-def clean_claims(bronze: DataFrame, salt: str) -> DataFrame:
+def clean_claims(bronze: DataFrame, salt: str, every_column: bool = False) -> DataFrame:
     """Gate, pseudonymize, type and derive; one row per gated Bronze record."""
-    df = rename_columns(with_fingerprint(bronze))
+    df = rename_columns(with_fingerprint(bronze, every_column))
     df = require_keys(df)
     df = pseudonymize(df, RAW_PATIENT_ID, salt)
     df = parse_compact_dates(df)
@@ -162,9 +170,9 @@ def dedupe_claims(df: DataFrame, keys: Iterable[str] = CLAIM_KEY) -> DataFrame:
     return best.drop("_version", FINGERPRINT)
 
 
-def silver_claims(bronze: DataFrame, salt: str) -> DataFrame:
+def silver_claims(bronze: DataFrame, salt: str, every_column: bool = False) -> DataFrame:
     """The Silver claims table as a lazy plan over Bronze."""
-    return dedupe_claims(clean_claims(bronze, salt))
+    return dedupe_claims(clean_claims(bronze, salt, every_column))
 
 
 def silver_with_audit(bronze: DataFrame, salt: str) -> tuple[DataFrame, Observation, Observation]:
@@ -176,7 +184,7 @@ def silver_with_audit(bronze: DataFrame, salt: str) -> tuple[DataFrame, Observat
     """
     read_obs = Observation("bronze")
     written_obs = Observation("silver")
-    renamed = rename_columns(with_fingerprint(bronze))
+    renamed = rename_columns(with_fingerprint(bronze, every_column=True))
     gate = keys_present([CLAIM, RAW_PATIENT_ID])
     observed = renamed.observe(
         read_obs,

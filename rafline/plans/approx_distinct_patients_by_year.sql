@@ -3,26 +3,9 @@ with
 gated as (
     select *,
         md5(concat_ws('|',
-        coalesce("DESYNPUF_ID", chr(1)),
-        coalesce("CLM_ID", chr(1)),
-        coalesce("SEGMENT", chr(1)),
         coalesce("CLM_FROM_DT", chr(1)),
         coalesce("CLM_THRU_DT", chr(1)),
-        coalesce("PRVDR_NUM", chr(1)),
         coalesce("CLM_PMT_AMT", chr(1)),
-        coalesce("NCH_PRMRY_PYR_CLM_PD_AMT", chr(1)),
-        coalesce("AT_PHYSN_NPI", chr(1)),
-        coalesce("OP_PHYSN_NPI", chr(1)),
-        coalesce("OT_PHYSN_NPI", chr(1)),
-        coalesce("CLM_ADMSN_DT", chr(1)),
-        coalesce("ADMTNG_ICD9_DGNS_CD", chr(1)),
-        coalesce("CLM_PASS_THRU_PER_DIEM_AMT", chr(1)),
-        coalesce("NCH_BENE_IP_DDCTBL_AMT", chr(1)),
-        coalesce("NCH_BENE_PTA_COINSRNC_LBLTY_AM", chr(1)),
-        coalesce("NCH_BENE_BLOOD_DDCTBL_LBLTY_AM", chr(1)),
-        coalesce("CLM_UTLZN_DAY_CNT", chr(1)),
-        coalesce("NCH_BENE_DSCHRG_DT", chr(1)),
-        coalesce("CLM_DRG_CD", chr(1)),
         coalesce("ICD9_DGNS_CD_1", chr(1)),
         coalesce("ICD9_DGNS_CD_2", chr(1)),
         coalesce("ICD9_DGNS_CD_3", chr(1)),
@@ -32,59 +15,7 @@ gated as (
         coalesce("ICD9_DGNS_CD_7", chr(1)),
         coalesce("ICD9_DGNS_CD_8", chr(1)),
         coalesce("ICD9_DGNS_CD_9", chr(1)),
-        coalesce("ICD9_DGNS_CD_10", chr(1)),
-        coalesce("ICD9_PRCDR_CD_1", chr(1)),
-        coalesce("ICD9_PRCDR_CD_2", chr(1)),
-        coalesce("ICD9_PRCDR_CD_3", chr(1)),
-        coalesce("ICD9_PRCDR_CD_4", chr(1)),
-        coalesce("ICD9_PRCDR_CD_5", chr(1)),
-        coalesce("ICD9_PRCDR_CD_6", chr(1)),
-        coalesce("HCPCS_CD_1", chr(1)),
-        coalesce("HCPCS_CD_2", chr(1)),
-        coalesce("HCPCS_CD_3", chr(1)),
-        coalesce("HCPCS_CD_4", chr(1)),
-        coalesce("HCPCS_CD_5", chr(1)),
-        coalesce("HCPCS_CD_6", chr(1)),
-        coalesce("HCPCS_CD_7", chr(1)),
-        coalesce("HCPCS_CD_8", chr(1)),
-        coalesce("HCPCS_CD_9", chr(1)),
-        coalesce("HCPCS_CD_10", chr(1)),
-        coalesce("HCPCS_CD_11", chr(1)),
-        coalesce("HCPCS_CD_12", chr(1)),
-        coalesce("HCPCS_CD_13", chr(1)),
-        coalesce("HCPCS_CD_14", chr(1)),
-        coalesce("HCPCS_CD_15", chr(1)),
-        coalesce("HCPCS_CD_16", chr(1)),
-        coalesce("HCPCS_CD_17", chr(1)),
-        coalesce("HCPCS_CD_18", chr(1)),
-        coalesce("HCPCS_CD_19", chr(1)),
-        coalesce("HCPCS_CD_20", chr(1)),
-        coalesce("HCPCS_CD_21", chr(1)),
-        coalesce("HCPCS_CD_22", chr(1)),
-        coalesce("HCPCS_CD_23", chr(1)),
-        coalesce("HCPCS_CD_24", chr(1)),
-        coalesce("HCPCS_CD_25", chr(1)),
-        coalesce("HCPCS_CD_26", chr(1)),
-        coalesce("HCPCS_CD_27", chr(1)),
-        coalesce("HCPCS_CD_28", chr(1)),
-        coalesce("HCPCS_CD_29", chr(1)),
-        coalesce("HCPCS_CD_30", chr(1)),
-        coalesce("HCPCS_CD_31", chr(1)),
-        coalesce("HCPCS_CD_32", chr(1)),
-        coalesce("HCPCS_CD_33", chr(1)),
-        coalesce("HCPCS_CD_34", chr(1)),
-        coalesce("HCPCS_CD_35", chr(1)),
-        coalesce("HCPCS_CD_36", chr(1)),
-        coalesce("HCPCS_CD_37", chr(1)),
-        coalesce("HCPCS_CD_38", chr(1)),
-        coalesce("HCPCS_CD_39", chr(1)),
-        coalesce("HCPCS_CD_40", chr(1)),
-        coalesce("HCPCS_CD_41", chr(1)),
-        coalesce("HCPCS_CD_42", chr(1)),
-        coalesce("HCPCS_CD_43", chr(1)),
-        coalesce("HCPCS_CD_44", chr(1)),
-        coalesce("HCPCS_CD_45", chr(1)),
-        coalesce("updated_at", chr(1)))) as fp
+        coalesce("ICD9_DGNS_CD_10", chr(1)))) as fp
     from claim_feed
     where "CLM_ID" is not null and "CLM_ID" <> '' and "DESYNPUF_ID" is not null and "DESYNPUF_ID" <> ''
 ),

@@ -21,6 +21,16 @@ from rafline.settings import phi_salt, run_dir
 from rafline.sources import reference, tables
 
 
+SCORED_COLUMNS = (
+    *sil.CLAIM_KEY,
+    "claim_year",
+    "claim_start_date",
+    "claim_end_date",
+    "claim_payment_amount",
+    *(f"ICD9_DGNS_CD_{i}" for i in range(1, 11)),
+)
+
+
 @dataclass
 class Lookups:
     refs: reference.ReferenceTables
@@ -60,13 +70,13 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_silver(spark: SparkSession, data_dir: str, job: str = "silver") -> DataFrame:
-    """Silver written once, partitioned by claim year, and read back.
+    """The Silver columns that scores and labels read, written once by claim year and read back.
 
     Jobs that read Silver more than once use this, so deduplication runs
     once and later stages restart from the stored table, not from Bronze.
     """
     path = os.path.join(run_dir(spark, job), "silver_claims")
-    sil.write_partitioned(silver(spark, data_dir), path)
+    sil.write_partitioned(silver(spark, data_dir).select(*SCORED_COLUMNS), path)
     return tables.read_silver(spark, path)
 
 

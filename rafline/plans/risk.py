@@ -94,10 +94,8 @@ def patient_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lookups = common.validated_lookups(spark, data_dir)
     base = run_dir(spark, "scores")
-    silver_path = os.path.join(base, "silver_claims")
     scores_path = os.path.join(base, "patient_risk_scores")
-    sil.write_partitioned(common.silver(spark, data_dir), silver_path)
-    stored_silver = tables.read_silver(spark, silver_path)
+    stored_silver = common.stored_silver(spark, data_dir, "scores")
     scores = common.scores_from(stored_silver, common.demographics(spark, data_dir), lookups)
     scores.write.mode("overwrite").parquet(scores_path)
     return spark.read.parquet(scores_path)

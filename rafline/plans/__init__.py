@@ -2,20 +2,31 @@
 
 Each job reads the landed tables in ``data_dir`` and returns a DataFrame.
 Jobs whose result can be stated in SQL ship that SQL beside them as a
-``.sql`` file of the same name, used by the tests as an independent check;
-``reference_sql`` loads it.
+``.sql`` file of the same name, used by the tests as an independent check.
+Those files read the relations defined once in ``relations.sql``;
+``reference_sql`` puts both together.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+RELATIONS = "relations"
+#: Jobs that answer for the feed together with its later pages.
+AFTER_PAGES = {"incremental_risk_refresh"}
+
+
+def _sql(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
 
 def reference_sql(name: str) -> str:
     """The SQL text stating what job ``name`` returns, over tables named as landed."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    claims = "feed_and_pages" if name in AFTER_PAGES else "claim_feed"
+    relations = _sql(RELATIONS).replace("$claims", claims)
+    return f"{relations}\nselect * from (\n{_sql(name)})"
 
 
 def reference_sql_names() -> list[str]:
-    folder = resources.files(__package__)
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    files = (p.name for p in resources.files(__package__).iterdir())
+    return sorted(f[:-4] for f in files if f.endswith(".sql") and f != f"{RELATIONS}.sql")

@@ -1,61 +1,2 @@
-with
--- Silver: gate blank keys, pseudonymize, type, clean codes, keep the best version per claim.
-gated as (
-    select *,
-        md5(concat_ws('|',
-        coalesce("CLM_FROM_DT", chr(1)),
-        coalesce("CLM_THRU_DT", chr(1)),
-        coalesce("CLM_PMT_AMT", chr(1)),
-        coalesce("ICD9_DGNS_CD_1", chr(1)),
-        coalesce("ICD9_DGNS_CD_2", chr(1)),
-        coalesce("ICD9_DGNS_CD_3", chr(1)),
-        coalesce("ICD9_DGNS_CD_4", chr(1)),
-        coalesce("ICD9_DGNS_CD_5", chr(1)),
-        coalesce("ICD9_DGNS_CD_6", chr(1)),
-        coalesce("ICD9_DGNS_CD_7", chr(1)),
-        coalesce("ICD9_DGNS_CD_8", chr(1)),
-        coalesce("ICD9_DGNS_CD_9", chr(1)),
-        coalesce("ICD9_DGNS_CD_10", chr(1)))) as fp
-    from claim_feed
-    where "CLM_ID" is not null and "CLM_ID" <> '' and "DESYNPUF_ID" is not null and "DESYNPUF_ID" <> ''
-),
-typed as (
-    select * exclude ("DESYNPUF_ID", "CLM_ID", "CLM_PMT_AMT", "NCH_PRMRY_PYR_CLM_PD_AMT",
-                      "CLM_UTLZN_DAY_CNT", "CLM_FROM_DT", "CLM_THRU_DT")
-        replace (trim(upper("ICD9_DGNS_CD_1")) as "ICD9_DGNS_CD_1",
-        trim(upper("ICD9_DGNS_CD_2")) as "ICD9_DGNS_CD_2",
-        trim(upper("ICD9_DGNS_CD_3")) as "ICD9_DGNS_CD_3",
-        trim(upper("ICD9_DGNS_CD_4")) as "ICD9_DGNS_CD_4",
-        trim(upper("ICD9_DGNS_CD_5")) as "ICD9_DGNS_CD_5",
-        trim(upper("ICD9_DGNS_CD_6")) as "ICD9_DGNS_CD_6",
-        trim(upper("ICD9_DGNS_CD_7")) as "ICD9_DGNS_CD_7",
-        trim(upper("ICD9_DGNS_CD_8")) as "ICD9_DGNS_CD_8",
-        trim(upper("ICD9_DGNS_CD_9")) as "ICD9_DGNS_CD_9",
-        trim(upper("ICD9_DGNS_CD_10")) as "ICD9_DGNS_CD_10",
-        trim(upper("ICD9_PRCDR_CD_1")) as "ICD9_PRCDR_CD_1",
-        trim(upper("ICD9_PRCDR_CD_2")) as "ICD9_PRCDR_CD_2",
-        trim(upper("ICD9_PRCDR_CD_3")) as "ICD9_PRCDR_CD_3",
-        trim(upper("ICD9_PRCDR_CD_4")) as "ICD9_PRCDR_CD_4",
-        trim(upper("ICD9_PRCDR_CD_5")) as "ICD9_PRCDR_CD_5",
-        trim(upper("ICD9_PRCDR_CD_6")) as "ICD9_PRCDR_CD_6"),
-        "CLM_ID" as claim_id,
-        try_cast("CLM_PMT_AMT" as decimal(18,2)) as claim_payment_amount,
-        try_cast("NCH_PRMRY_PYR_CLM_PD_AMT" as decimal(18,2)) as primary_payer_paid_amount,
-        "CLM_UTLZN_DAY_CNT" as utilization_days,
-        case when regexp_full_match("CLM_FROM_DT", '[0-9]{8}') then cast(try_strptime("CLM_FROM_DT", '%Y%m%d') as date) end as claim_start_date,
-        case when regexp_full_match("CLM_THRU_DT", '[0-9]{8}') then cast(try_strptime("CLM_THRU_DT", '%Y%m%d') as date) end as claim_end_date,
-        lower(sha256("DESYNPUF_ID" || 'rafline-dev-salt')) as patient_id_hash
-    from gated
-),
-silver as (
-    select * exclude (fp),
-        date_diff('day', claim_start_date, claim_end_date) as length_of_stay_days,
-        coalesce(claim_payment_amount < 0, false) as is_payment_adjustment,
-        cast(coalesce(year(claim_start_date), 1900) as integer) as claim_year
-    from typed
-    qualify row_number() over (
-        partition by patient_id_hash, claim_id
-        order by claim_start_date asc nulls last, updated_at desc nulls last, fp asc) = 1
-)
 select claim_year, count(*) as claims, cast(count(distinct patient_id_hash) as double) as patients_estimate
 from silver group by claim_year

@@ -1,157 +1,3 @@
-with
--- Silver: gate blank keys, pseudonymize, type, clean codes, keep the best version per claim.
-gated as (
-    select *,
-        md5(concat_ws('|',
-        coalesce("CLM_FROM_DT", chr(1)),
-        coalesce("CLM_THRU_DT", chr(1)),
-        coalesce("CLM_PMT_AMT", chr(1)),
-        coalesce("ICD9_DGNS_CD_1", chr(1)),
-        coalesce("ICD9_DGNS_CD_2", chr(1)),
-        coalesce("ICD9_DGNS_CD_3", chr(1)),
-        coalesce("ICD9_DGNS_CD_4", chr(1)),
-        coalesce("ICD9_DGNS_CD_5", chr(1)),
-        coalesce("ICD9_DGNS_CD_6", chr(1)),
-        coalesce("ICD9_DGNS_CD_7", chr(1)),
-        coalesce("ICD9_DGNS_CD_8", chr(1)),
-        coalesce("ICD9_DGNS_CD_9", chr(1)),
-        coalesce("ICD9_DGNS_CD_10", chr(1)))) as fp
-    from claim_feed
-    where "CLM_ID" is not null and "CLM_ID" <> '' and "DESYNPUF_ID" is not null and "DESYNPUF_ID" <> ''
-),
-typed as (
-    select * exclude ("DESYNPUF_ID", "CLM_ID", "CLM_PMT_AMT", "NCH_PRMRY_PYR_CLM_PD_AMT",
-                      "CLM_UTLZN_DAY_CNT", "CLM_FROM_DT", "CLM_THRU_DT")
-        replace (trim(upper("ICD9_DGNS_CD_1")) as "ICD9_DGNS_CD_1",
-        trim(upper("ICD9_DGNS_CD_2")) as "ICD9_DGNS_CD_2",
-        trim(upper("ICD9_DGNS_CD_3")) as "ICD9_DGNS_CD_3",
-        trim(upper("ICD9_DGNS_CD_4")) as "ICD9_DGNS_CD_4",
-        trim(upper("ICD9_DGNS_CD_5")) as "ICD9_DGNS_CD_5",
-        trim(upper("ICD9_DGNS_CD_6")) as "ICD9_DGNS_CD_6",
-        trim(upper("ICD9_DGNS_CD_7")) as "ICD9_DGNS_CD_7",
-        trim(upper("ICD9_DGNS_CD_8")) as "ICD9_DGNS_CD_8",
-        trim(upper("ICD9_DGNS_CD_9")) as "ICD9_DGNS_CD_9",
-        trim(upper("ICD9_DGNS_CD_10")) as "ICD9_DGNS_CD_10",
-        trim(upper("ICD9_PRCDR_CD_1")) as "ICD9_PRCDR_CD_1",
-        trim(upper("ICD9_PRCDR_CD_2")) as "ICD9_PRCDR_CD_2",
-        trim(upper("ICD9_PRCDR_CD_3")) as "ICD9_PRCDR_CD_3",
-        trim(upper("ICD9_PRCDR_CD_4")) as "ICD9_PRCDR_CD_4",
-        trim(upper("ICD9_PRCDR_CD_5")) as "ICD9_PRCDR_CD_5",
-        trim(upper("ICD9_PRCDR_CD_6")) as "ICD9_PRCDR_CD_6"),
-        "CLM_ID" as claim_id,
-        try_cast("CLM_PMT_AMT" as decimal(18,2)) as claim_payment_amount,
-        try_cast("NCH_PRMRY_PYR_CLM_PD_AMT" as decimal(18,2)) as primary_payer_paid_amount,
-        "CLM_UTLZN_DAY_CNT" as utilization_days,
-        case when regexp_full_match("CLM_FROM_DT", '[0-9]{8}') then cast(try_strptime("CLM_FROM_DT", '%Y%m%d') as date) end as claim_start_date,
-        case when regexp_full_match("CLM_THRU_DT", '[0-9]{8}') then cast(try_strptime("CLM_THRU_DT", '%Y%m%d') as date) end as claim_end_date,
-        lower(sha256("DESYNPUF_ID" || 'rafline-dev-salt')) as patient_id_hash
-    from gated
-),
-silver as (
-    select * exclude (fp),
-        date_diff('day', claim_start_date, claim_end_date) as length_of_stay_days,
-        coalesce(claim_payment_amount < 0, false) as is_payment_adjustment,
-        cast(coalesce(year(claim_start_date), 1900) as integer) as claim_year
-    from typed
-    qualify row_number() over (
-        partition by patient_id_hash, claim_id
-        order by claim_start_date asc nulls last, updated_at desc nulls last, fp asc) = 1
-),
-codes as (
-    select patient_id_hash, claim_id, claim_year, 1 as slot, "ICD9_DGNS_CD_1" as icd9_code from silver where "ICD9_DGNS_CD_1" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 2 as slot, "ICD9_DGNS_CD_2" as icd9_code from silver where "ICD9_DGNS_CD_2" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 3 as slot, "ICD9_DGNS_CD_3" as icd9_code from silver where "ICD9_DGNS_CD_3" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 4 as slot, "ICD9_DGNS_CD_4" as icd9_code from silver where "ICD9_DGNS_CD_4" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 5 as slot, "ICD9_DGNS_CD_5" as icd9_code from silver where "ICD9_DGNS_CD_5" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 6 as slot, "ICD9_DGNS_CD_6" as icd9_code from silver where "ICD9_DGNS_CD_6" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 7 as slot, "ICD9_DGNS_CD_7" as icd9_code from silver where "ICD9_DGNS_CD_7" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 8 as slot, "ICD9_DGNS_CD_8" as icd9_code from silver where "ICD9_DGNS_CD_8" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 9 as slot, "ICD9_DGNS_CD_9" as icd9_code from silver where "ICD9_DGNS_CD_9" is not null
-    union all
-    select patient_id_hash, claim_id, claim_year, 10 as slot, "ICD9_DGNS_CD_10" as icd9_code from silver where "ICD9_DGNS_CD_10" is not null
-),
--- Conditions: distinct categories per patient-year; suppressed when a parent is present.
-present as (
-    select distinct c.patient_id_hash, c.claim_year, x.cc_category
-    from codes c join icd9_crosswalk x on c.icd9_code = x.icd9_code
-),
-conditions as (
-    select p.*,
-        not exists (
-            select 1 from hcc_hierarchy h join present q
-              on q.cc_category = h.parent_hcc
-             and q.patient_id_hash = p.patient_id_hash
-             and q.claim_year = p.claim_year
-            where h.excluded_hcc = p.cc_category) as kept
-    from present p
-),
--- Members: staged beneficiaries and their demographic cells.
-staged as (
-    select
-        lower(sha256(desynpuf_id || 'rafline-dev-salt')) as desynpuf_id,
-        cast(year as integer) as year,
-        case when regexp_full_match(bene_birth_dt, '[0-9]{8}') then cast(try_strptime(bene_birth_dt, '%Y%m%d') as date) end as bene_birth_dt,
-        bene_sex_ident_cd,
-        case when regexp_full_match(bene_smi_cvrage_tot_mons, '-?[0-9]+')
-             then try_cast(bene_smi_cvrage_tot_mons as integer) end as bene_smi_cvrage_tot_mons
-    from beneficiary_summary
-),
-demo as (
-    select
-        desynpuf_id as patient_id_hash,
-        year as payment_year,
-        cast(year - year(bene_birth_dt) as integer) as age,
-        case when bene_sex_ident_cd = '2' then 'F' else 'M' end as sex_code,
-        case when bene_smi_cvrage_tot_mons < 12 then 'New_Enrollee' else 'Community' end as model_type
-    from staged
-),
-members as (
-    select *,
-        sex_code || case
-            when age between 0 and 34 then '0_34'
-            when age between 35 and 44 then '35_44'
-            when age between 45 and 54 then '45_54'
-            when age between 55 and 59 then '55_59'
-            when age between 60 and 64 then '60_64'
-            when age between 65 and 69 then '65_69'
-            when age between 70 and 74 then '70_74'
-            when age between 75 and 79 then '75_79'
-            when age between 80 and 84 then '80_84'
-            when age between 85 and 89 then '85_89'
-            when age between 90 and 94 then '90_94'
-            else '95_GT' end as base_demographic_variable_code
-    from demo
-),
--- Scores: Community members, age-sex weight plus kept category weights in the same year.
-weights as (
-    select * from hcc_weights where model_type = 'Community'
-),
-disease as (
-    select c.patient_id_hash, c.claim_year, count(*) as kept_categories,
-        coalesce(sum(w.weight), 0) as disease_weight
-    from conditions c
-    left join weights w on w.variable_code = 'HCC' || cast(c.cc_category as varchar)
-    where c.kept and c.claim_year <> 1900
-    group by c.patient_id_hash, c.claim_year
-),
-scores as (
-    select m.patient_id_hash, m.payment_year, m.base_demographic_variable_code as cell,
-        cast(coalesce(dw.weight, 0) as decimal(18,3)) as demographic_weight,
-        cast(coalesce(d.disease_weight, 0) as decimal(18,3)) as disease_weight,
-        cast(round(coalesce(dw.weight, 0) + coalesce(d.disease_weight, 0), 3) as decimal(18,3)) as raw_raf_score
-    from members m
-    left join disease d on d.patient_id_hash = m.patient_id_hash and d.claim_year = m.payment_year
-    left join weights dw on dw.variable_code = m.base_demographic_variable_code
-    where m.model_type = 'Community'
-)
 select payment_year, count(*) as n,
     cast(min(case when rn >= ceil(0.5 * n_all) then v end) as double) as p50,
     cast(min(case when rn >= ceil(0.9 * n_all) then v end) as double) as p90,

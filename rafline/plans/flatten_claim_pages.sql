@@ -1,8 +1,2 @@
-with latest as (
-    select * from claim_pages
-    qualify row_number() over (partition by pull_id, page order by fetched_at desc) = 1
-),
-records as (
-    select pull_id, page, unnest(data) as r from latest
-)
-select pull_id, page, r."DESYNPUF_ID" as "DESYNPUF_ID", r."CLM_ID" as "CLM_ID", r."SEGMENT" as "SEGMENT", r."CLM_FROM_DT" as "CLM_FROM_DT", r."CLM_THRU_DT" as "CLM_THRU_DT", r."PRVDR_NUM" as "PRVDR_NUM", r."CLM_PMT_AMT" as "CLM_PMT_AMT", r."NCH_PRMRY_PYR_CLM_PD_AMT" as "NCH_PRMRY_PYR_CLM_PD_AMT", r."AT_PHYSN_NPI" as "AT_PHYSN_NPI", r."OP_PHYSN_NPI" as "OP_PHYSN_NPI", r."OT_PHYSN_NPI" as "OT_PHYSN_NPI", r."CLM_ADMSN_DT" as "CLM_ADMSN_DT", r."ADMTNG_ICD9_DGNS_CD" as "ADMTNG_ICD9_DGNS_CD", r."CLM_PASS_THRU_PER_DIEM_AMT" as "CLM_PASS_THRU_PER_DIEM_AMT", r."NCH_BENE_IP_DDCTBL_AMT" as "NCH_BENE_IP_DDCTBL_AMT", r."NCH_BENE_PTA_COINSRNC_LBLTY_AM" as "NCH_BENE_PTA_COINSRNC_LBLTY_AM", r."NCH_BENE_BLOOD_DDCTBL_LBLTY_AM" as "NCH_BENE_BLOOD_DDCTBL_LBLTY_AM", r."CLM_UTLZN_DAY_CNT" as "CLM_UTLZN_DAY_CNT", r."NCH_BENE_DSCHRG_DT" as "NCH_BENE_DSCHRG_DT", r."CLM_DRG_CD" as "CLM_DRG_CD", r."ICD9_DGNS_CD_1" as "ICD9_DGNS_CD_1", r."ICD9_DGNS_CD_2" as "ICD9_DGNS_CD_2", r."ICD9_DGNS_CD_3" as "ICD9_DGNS_CD_3", r."ICD9_DGNS_CD_4" as "ICD9_DGNS_CD_4", r."ICD9_DGNS_CD_5" as "ICD9_DGNS_CD_5", r."ICD9_DGNS_CD_6" as "ICD9_DGNS_CD_6", r."ICD9_DGNS_CD_7" as "ICD9_DGNS_CD_7", r."ICD9_DGNS_CD_8" as "ICD9_DGNS_CD_8", r."ICD9_DGNS_CD_9" as "ICD9_DGNS_CD_9", r."ICD9_DGNS_CD_10" as "ICD9_DGNS_CD_10", r."ICD9_PRCDR_CD_1" as "ICD9_PRCDR_CD_1", r."ICD9_PRCDR_CD_2" as "ICD9_PRCDR_CD_2", r."ICD9_PRCDR_CD_3" as "ICD9_PRCDR_CD_3", r."ICD9_PRCDR_CD_4" as "ICD9_PRCDR_CD_4", r."ICD9_PRCDR_CD_5" as "ICD9_PRCDR_CD_5", r."ICD9_PRCDR_CD_6" as "ICD9_PRCDR_CD_6", r."updated_at" as "updated_at" from records
+select pull_id, page, unnest(data, recursive := true)
+from (select pull_id, page, arg_max(data, fetched_at) as data from claim_pages group by pull_id, page)

@@ -1,13 +1 @@
-with
--- Members: staged beneficiaries and their demographic cells.
-staged as (
-    select
-        lower(sha256(desynpuf_id || 'rafline-dev-salt')) as desynpuf_id,
-        cast(year as integer) as year,
-        case when regexp_full_match(bene_birth_dt, '[0-9]{8}') then cast(try_strptime(bene_birth_dt, '%Y%m%d') as date) end as bene_birth_dt,
-        bene_sex_ident_cd,
-        case when regexp_full_match(bene_smi_cvrage_tot_mons, '-?[0-9]+')
-             then try_cast(bene_smi_cvrage_tot_mons as integer) end as bene_smi_cvrage_tot_mons
-    from beneficiary_summary
-)
 select * from staged

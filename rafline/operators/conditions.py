@@ -76,6 +76,23 @@ def patient_year_conditions(
     return joined.select(*PATIENT_YEAR, "cc_category", (~suppressed).alias("kept"))
 
 
+def recapture_gaps(conditions: DataFrame, hierarchy: DataFrame, hierarchy_rows: int | None) -> DataFrame:
+    """Categories kept in one year that the next year codes neither directly nor through a parent.
+
+    Returns ``patient_id_hash, claim_year, cc_category``, where ``claim_year`` is the year of the gap.
+    """
+    coded = conditions.groupBy(*PATIENT_YEAR).agg(F.collect_set("cc_category").alias("coded"))
+    due = conditions.filter("kept").select("patient_id_hash", (F.col("claim_year") + 1).alias("claim_year"), "cc_category")
+    parents = lookup(suppression_parents(hierarchy), hierarchy_rows).withColumnRenamed("excluded_hcc", "cc_category")
+    covered = F.array_contains("coded", F.col("cc_category")) | F.coalesce(F.arrays_overlap("coded", "parents"), F.lit(False))
+    return (
+        due.join(coded, list(PATIENT_YEAR), "left")
+        .join(parents, "cc_category", "left")
+        .filter(~F.coalesce(covered, F.lit(False)))
+        .select(*PATIENT_YEAR, "cc_category")
+    )
+
+
 def condition_flags(conditions: DataFrame, kept_only: bool = False, max_hcc: int = MAX_HCC) -> DataFrame:
     """Wide 0/1 table ``hcc_1 .. hcc_<max_hcc>`` per patient-year (year 1900 kept).
 

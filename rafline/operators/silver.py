@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rafline.functions import clean_code, compact_date, is_present, money, pseudonym
@@ -128,7 +128,7 @@ def with_fingerprint(bronze: DataFrame, every_column: bool = False) -> DataFrame
         return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL_MARK)) for c in columns]))
 
     read = digest([c for c in present if c in READ_COLUMNS])
-    return bronze.withColumn(FINGERPRINT, F.concat(read, digest(sorted(present))) if every_column else read)
+    return bronze.withColumn(FINGERPRINT, F.concat(read, digest(present)) if every_column else read)
 
 
 def clean_claims(bronze: DataFrame, salt: str, every_column: bool = False) -> DataFrame:
@@ -157,7 +157,7 @@ def version_order(columns: list[str]) -> list[Column]:
     return order
 
 
-def dedupe_claims(df: DataFrame, keys: Iterable[str] = CLAIM_KEY) -> DataFrame:
+def dedupe_claims(df: DataFrame, keys: Iterable[str] = CLAIM_KEY, keep_fingerprint: bool = False) -> DataFrame:
     """Keep the best version per key (top-1 per group).
 
     Spark plans this as a partial group limit before the shuffle and a final
@@ -167,36 +167,12 @@ def dedupe_claims(df: DataFrame, keys: Iterable[str] = CLAIM_KEY) -> DataFrame:
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(*version_order(df.columns))
     best = df.withColumn("_version", F.row_number().over(w)).filter("_version = 1")
-    return best.drop("_version", FINGERPRINT)
+    return best.drop("_version", *([] if keep_fingerprint else [FINGERPRINT]))
 
 
-def silver_claims(bronze: DataFrame, salt: str, every_column: bool = False) -> DataFrame:
+def silver_claims(bronze: DataFrame, salt: str, every_column: bool = False, keep_fingerprint: bool = False) -> DataFrame:
     """The Silver claims table as a lazy plan over Bronze."""
-    return dedupe_claims(clean_claims(bronze, salt, every_column))
-
-
-def silver_with_audit(bronze: DataFrame, salt: str) -> tuple[DataFrame, Observation, Observation]:
-    """Silver plus observations that fill in the run audit while it is written.
-
-    ``read_obs`` counts rows read, blank-key drops and undated gated rows at
-    the scan; ``written_obs`` counts rows leaving deduplication. Both are
-    filled by the same job that writes Silver, with no extra pass.
-    """
-    read_obs = Observation("bronze")
-    written_obs = Observation("silver")
-    renamed = rename_columns(with_fingerprint(bronze, every_column=True))
-    gate = keys_present([CLAIM, RAW_PATIENT_ID])
-    observed = renamed.observe(
-        read_obs,
-        F.count(F.lit(1)).alias("records_read"),
-        F.count_if(~gate).alias("dropped_blank_keys"),
-        F.count_if(gate & compact_date("claim_start_date").isNull()).alias("undated"),
-    )
-    df = observed.filter(gate)
-    df = pseudonymize(df, RAW_PATIENT_ID, salt)
-    df = derive_claim_fields(normalize_codes(cast_money(parse_compact_dates(df))))
-    silver = dedupe_claims(df).observe(written_obs, F.count(F.lit(1)).alias("records_written"))
-    return silver, read_obs, written_obs
+    return dedupe_claims(clean_claims(bronze, salt, every_column), keep_fingerprint=keep_fingerprint)
 
 
 def run_audit(bronze: DataFrame, salt: str) -> DataFrame:
@@ -250,9 +226,14 @@ def stage_claims(silver: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "claim_year") -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
+
+    Rows are first brought together by ``by`` in partitions of even size, so a year
+    becomes a few large files instead of one small file from every task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
         .parquet(path)

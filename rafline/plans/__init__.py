@@ -14,6 +14,10 @@ from importlib import resources
 RELATIONS = "relations"
 #: Jobs that answer for the feed together with its later pages.
 AFTER_PAGES = {"incremental_risk_refresh"}
+#: Landed columns of jobs that read more than most and less than all, as a pattern.
+RECORDS = {
+    "provider_readmission_comparison": "^(DESYNPUF_ID|CLM_(ID|FROM_DT|THRU_DT|PMT_AMT|DRG_CD)|ICD9_DGNS_CD_.*|PRVDR_NUM|updated_at)$",
+}
 
 
 def _sql(name: str) -> str:
@@ -23,7 +27,7 @@ def _sql(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The SQL text stating what job ``name`` returns, over tables named as landed."""
     claims = "feed_and_pages" if name in AFTER_PAGES else "claim_feed"
-    relations = _sql(RELATIONS).replace("$claims", claims)
+    relations = _sql(RELATIONS).replace("$claims", claims).replace("$record", RECORDS.get(name, ".*"))
     return f"{relations}\nselect * from (\n{_sql(name)})"
 
 

@@ -69,6 +69,12 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return sil.silver_claims(bronze_claims(spark, data_dir), phi_salt(spark))
 
 
+def silver_with(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """Silver with landed columns that only some jobs read; they take part in breaking ties."""
+    landed, read = bronze_claims(spark, data_dir), {sil.RAW_PATIENT_ID, "CLM_ID", *sil.READ_COLUMNS, *also, "updated_at"}
+    return sil.silver_claims(landed.select([c for c in landed.columns if c in read]), phi_salt(spark), every_column=True)
+
+
 def stored_silver(spark: SparkSession, data_dir: str, job: str = "silver") -> DataFrame:
     """The Silver columns that scores and labels read, written once by claim year and read back.
 

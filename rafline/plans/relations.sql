@@ -1,5 +1,6 @@
 -- Relations that the jobs' reference queries read, over the tables as landed.
 -- $claims is the landed feed, or the feed together with the records of later pages.
+-- $record matches the landed columns that break ties between versions of a claim.
 with page_records as (
     select unnest(data, recursive := true)
     from (select arg_max(data, fetched_at) as data from claim_pages group by pull_id, page)
@@ -19,18 +20,21 @@ claim_versions as (
         case when length("CLM_FROM_DT") = 8 then cast(try_strptime("CLM_FROM_DT", '%Y%m%d') as date) end as claim_start_date,
         case when length("CLM_THRU_DT") = 8 then cast(try_strptime("CLM_THRU_DT", '%Y%m%d') as date) end as claim_end_date,
         md5(array_to_string(list_transform(
-            list_value(*columns('^(CLM_(FROM_DT|THRU_DT|PMT_AMT)|ICD9_DGNS_CD_.*)$')), lambda v: coalesce(v, chr(1))), '|')) as digest
+            list_value(*columns('^(CLM_(FROM_DT|THRU_DT|PMT_AMT)|ICD9_DGNS_CD_.*)$')), lambda v: coalesce(v, chr(1))), '|')) as digest,
+        -- Versions equal in these columns may differ in others that the job reads.
+        md5(array_to_string(list_transform(
+            list_value(*columns('$record')), lambda v: coalesce(v, chr(1))), '|')) as record_digest
     from $claims
     where "CLM_ID" <> '' and "DESYNPUF_ID" <> ''
 ),
 silver as (
-    select * exclude (digest),
+    select * exclude (digest, record_digest),
         claim_end_date - claim_start_date as length_of_stay_days,
         coalesce(claim_payment_amount < 0, false) as is_payment_adjustment,
         cast(coalesce(year(claim_start_date), 1900) as integer) as claim_year
     from claim_versions
     qualify row_number() over (
-        partition by patient_id_hash, claim_id order by claim_start_date nulls last, updated_at desc nulls last, digest) = 1
+        partition by patient_id_hash, claim_id order by claim_start_date nulls last, updated_at desc nulls last, digest, record_digest) = 1
 ),
 codes as (
     select * from (

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CLAIM_FEED = "claim_feed"
 CLAIM_PAGES = "claim_pages"
@@ -30,3 +32,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Silver table written by ``write_partitioned``; prunes on claim_year."""
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; errors other than a missing path are raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def content_tag(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A tag that changes when a file of the named tables is added, replaced or removed.
+
+    It reads the file listing only: paths, sizes and modification times.
+    """
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(data_dir, n) for n in names])
+        .agg(F.count(F.lit(1)).alias("files"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash"))
+        .first()
+    )
+    return f"{listed.files}-{(listed.hash or 0) & (2**64 - 1):016x}"

@@ -16,6 +16,7 @@ sequence by its number among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -47,16 +48,22 @@ Bins = list[tuple[tuple[int, ...], int]]
 def encoder(folder: str) -> tiktoken.Encoding:
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encode(text: str, folder: str) -> list[int]:
+    """Token ids of a text; an added token of the vocabulary that stands in it is one id."""
+    return encoder(folder).encode(text, allowed_special="all")
 
 
 def _tokenize(folder: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder).encode_ordinary
         for batch in batches:
             out, ids_out = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encode(text.as_py() or ""), END_TOKEN], "<u4")
+                ids = np.array([*encode(text.as_py() or "", folder), END_TOKEN], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity)

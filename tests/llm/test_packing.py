@@ -29,12 +29,11 @@ def test_configurations_beat_best_fit_where_few_fit():
 
 def test_tokens_survive_packing(spark):
     rng = random.Random(2)
-    texts = [None, "", "  two  spaces \n\n", "It's <|endoftext|> 42!\t"] + [" ".join(rng.choice(["the", "née", "Wörter", "x%%%", "12"]) for _ in range(n)) for n in (5, 300, 900, 3000, 40, 40)]
+    texts = [None, "", "  two  spaces \n\n", "It's <|endoftext|> 42!\t", "<|endoftext|><|endoftext|>\n"] + [" ".join(rng.choice(["the", "née", "Wörter", "x%%%", "12"]) for _ in range(n)) for n in (5, 300, 900, 3000, 40, 40)]
     docs = spark.createDataFrame([(i or None, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack(packing.token_pieces(docs.union(docs.filter("doc_id = 9")), folder)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         expected = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         own = sorted((r for r in rows if r["doc_id"] == (i or None)), key=lambda r: r["piece"])

@@ -28,6 +28,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rafline.llm import tables
 
@@ -40,6 +41,9 @@ PIECES_PER_PART = 100_000
 #: The vocabulary's rule for splitting a text before merging: contractions, then runs of
 #: letters, digits or other signs with a space before them, then white space.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: The rule keeps a way back for each white-space character in a row, and fails at a million of them.
+#: Every run of twice this length holds a slice of this length that starts at a multiple of it.
+SPACE_SLICE = 200_000
 
 Bins = list[tuple[tuple[int, ...], int]]
 
@@ -53,8 +57,16 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=1)
+def unlimited_encoder(folder: str) -> Tokenizer:
+    """Gives the same ids as ``encoder``, several times slower, for white space of any length."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def encode(text: str, folder: str) -> list[int]:
     """Token ids of a text; an added token of the vocabulary that stands in it is one id."""
+    if any(text[i : i + SPACE_SLICE].isspace() for i in range(0, len(text) - SPACE_SLICE + 1, SPACE_SLICE)):
+        return unlimited_encoder(folder).encode(text, add_special_tokens=False).ids
     return encoder(folder).encode(text, allowed_special="all")
 
 

@@ -52,3 +52,10 @@ def test_tokens_survive_packing(spark):
         assert places[0][0] == 0 and sum(places[-1]) <= 1024
         assert all(sum(a) == b[0] for a, b in zip(places, places[1:]))
     assert packing.pack(packing.token_pieces(docs.limit(0), folder)).count() == 0
+
+
+def test_white_space_of_any_length():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_000_100 + "b<|endoftext|>", "\n" * 1_200_000 + "b", "a" + " " * 390_000 + "b"):
+        assert packing.encode(text, folder) == tokenizer.encode(text, add_special_tokens=False).ids

@@ -45,16 +45,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _listing(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> DataFrame:
+    """The files of the named tables, without reading them: path, length and modification time."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(data_dir, n) for n in names])
+        .select("path", "length", "modificationTime")
+    )
+
+
 def content_tag(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
     """A tag that changes when a file of the named tables is added, replaced or removed.
 
     It reads the file listing only: paths, sizes and modification times.
     """
     listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load([table_path(data_dir, n) for n in names])
+        _listing(spark, data_dir, names)
         .agg(F.count(F.lit(1)).alias("files"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash"))
         .first()
     )
     return f"{listed.files}-{(listed.hash or 0) & (2**64 - 1):016x}"
+
+
+def file_versions(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Size and modification time of each file of a table, by path."""
+    version = F.concat_ws(" ", "length", F.unix_micros("modificationTime")).alias("version")
+    return {r.path: r.version for r in _listing(spark, data_dir, (name,)).select("path", version).collect()}

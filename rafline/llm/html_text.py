@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from rafline.llm.example_pages import example_pages
 
-UNSEEN = frozenset("head title script style noscript template svg math iframe object canvas audio video".split())
+UNSEEN = frozenset("title script style noscript noframes template svg math iframe object canvas audio video".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img input".split()
 )
-EMPTY = frozenset("area base col embed hr link meta param source track".split())
+EMPTY = frozenset("area base basefont bgsound col embed hr link meta param source track".split())
+#: What a head may hold; any other element ends it, as pages may leave out its end tag.
+IN_HEAD = frozenset("head title base basefont bgsound link meta script style noscript noframes template".split())
 #: Elements that end an open one of the same kind, and those that close at its container.
 REPEATED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 INSIDE_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
@@ -55,7 +57,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("#page", 0, "", 0)]
         self.blocks: list[tuple[int, str]] = []
-        self.open, self.text, self.unseen, self.link = [0], [], "", 0
+        self.open, self.text, self.unseen, self.link, self.head = [0], [], "", 0, False
         self.feed(html)
         self.close()
         self._end_block()
@@ -85,6 +87,7 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen:
             return
+        self.head = tag == "head" or self.head and tag in IN_HEAD
         if tag in INLINE:
             self.link += tag == "a" and self.link == 0
             if tag == "br":
@@ -92,7 +95,7 @@ class Page(HTMLParser):
             return
         self._end_block()
         self.link = 0
-        if tag in EMPTY:
+        if tag in EMPTY or tag == "head":
             return
         if tag in UNSEEN:
             self.unseen = tag
@@ -116,7 +119,7 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
-            if tag == self.unseen:
+            if tag == self.unseen or tag == "head" and self.head:
                 self.unseen = ""
         elif tag in INLINE:
             self.link = 0 if tag == "a" else self.link

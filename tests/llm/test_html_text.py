@@ -41,9 +41,12 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>
 
 
 def test_odd_pages(spark):
-    pages = spark.createDataFrame([(1, "u", PAGE, 5), (2, None, None, 5), (None, "", "", 5), (4, "u", "<nav><a>x</a></nav>", 5), (5, "u", "<" * 2000, 5)], "page_id long, url string, html string, n_chars int")
+    rows = [(1, "u", PAGE, 5), (2, None, None, 5), (None, "", "", 5), (4, "u", "<nav><a>x</a></nav>", 5), (5, "u", "<" * 2000, 5)]
+    rows += [(6, "u", PAGE.replace("</head>", ""), 5), (7, "u", PAGE.replace("</head><body>", ""), 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
     got = {r["page_id"]: r for r in html_text.extract_main_text(pages).collect()}
     assert got[1]["text"] == "Title &amp; more\nFirst <line> of text.\nSecond café line.\nThird\ntail"
+    assert got[6]["text"] == got[7]["text"] == got[1]["text"]
     assert got[1]["n_chars"] == len(got[1]["text"])
     assert (got[2]["text"], got[None]["text"], got[4]["text"]) == ("", "", "")
     assert html_text.extract_main_text(pages.limit(0)).count() == 0

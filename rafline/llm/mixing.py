@@ -2,7 +2,8 @@
 
 The mean number of times that a document should occur is its source's target share of
 the text over its actual share. Each document's count is drawn from the Poisson
-distribution of that mean, by inverting it at a uniform number hashed from the document. So a
+distribution of that mean, by inverting it at a uniform number hashed from the document. Large
+means are drawn as a sum of several counts, as exp(-mean) would vanish. So a
 count depends on nothing but the document, the seed and its source's rate, and a rerun or a
 lost executor draws it again alike. Copies are then dealt out and sorted by another hash.
 """
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rafline.llm import tables
 
-#: A source's share can be raised this many times; beyond it, repeated text teaches little.
-MOST_REPEATS = 100.0
+#: The largest mean that is drawn as one count.
+MEAN_AT_ONCE = 100.0
 
 
 def tempered(chars: Column, power: float = 0.7) -> Column:
@@ -52,7 +53,7 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, epoch
         sizes = sizes.join(F.broadcast(given), F.col("source").eqNullSafe(F.col("name")), "left").fillna({"weight": 0.0})
     chars, weight = sizes.agg(F.sum("chars"), F.sum("weight")).first()
     rate = F.col("weight") / (weight or 1.0) * (chars or 0) * epochs / F.col("chars")
-    return sizes.select("source", F.least(rate, F.lit(MOST_REPEATS)).alias("rate"))
+    return sizes.select("source", rate.alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0, seed: int = 29) -> DataFrame:
@@ -62,14 +63,22 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     ``copy_number``, from 1; documents with a count of 0 are absent. Null is a source of its
     own. Rows equal in id and text get equal counts. Null and empty texts are drawn too.
     """
+    draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / MEAN_AT_ONCE)).cast("int")
     rates = tables.cut(source_rates(docs, weights, epochs)).select(
-        F.col("source").alias("_source"), _poisson_bounds(F.col("rate")).alias("_bounds")
+        F.col("source").alias("_source"), draws.alias("_draws"), _poisson_bounds(F.col("rate") / draws).alias("_bounds")
+    )
+
+    def count(drawn: Column) -> Column:
+        uniform = (F.shiftrightunsigned(drawn, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        return F.size(F.filter("_bounds", lambda bound: bound < uniform))
+
+    more = F.sequence(F.lit(2), F.col("_draws"))
+    copies = F.when(F.col("_draws") == 1, count(F.col("_drawn"))).otherwise(
+        F.aggregate(more, count(F.col("_drawn")), lambda total, k: total + count(F.xxhash64("_drawn", k)))
     )
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_bounds", lambda bound: bound < F.col("_uniform")))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy_number", "text")
     return (
-        docs.withColumn("_uniform", uniform)
+        docs.withColumn("_drawn", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .join(tables.small(rates), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_copies", copies)
         .filter("_copies > 0")

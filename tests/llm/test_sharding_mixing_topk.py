@@ -47,6 +47,15 @@ def test_mixture_has_target_shares_and_is_stable(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_source_reaches_a_large_share(spark):
+    rows = [(i, f"{'x' * 50}{i:05d}", "small" if i < 5 else "big") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for weights, expected in (({"big": 0.8, "small": 0.2}, 1000), ({"small": 1.0}, 5000)):
+        counts = Counter(r["doc_id"] for r in mixing.mix_sources(docs, weights).filter("source = 'small'").collect())
+        assert abs(counts.total() - expected) < 5 * expected**0.5
+        assert len(set(counts.values())) > 1 and all(abs(n - expected / 5) < 5 * (expected / 5) ** 0.5 for n in counts.values())
+
+
 def test_nearest_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk, "VECTOR_BLOCK", 100)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 5)

@@ -116,26 +116,26 @@ def edit_response(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     one. Null texts count as empty. Rows without an id come last; rows that share an id
     follow each other by text.
 
-    Ids are cut into buckets of neighbours at their quantiles, and each bucket also gets the
+    Ids are cut into buckets of neighbours at their quantiles, for which they are rounded, and each bucket also gets the
     first document of the next one, so texts are shuffled once.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**62))).alias("place"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**63))).alias("place"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(64, chars // BUCKET_CHARS)
     cuts = rows.select("place").approxQuantile("place", [i / buckets for i in range(1, buckets)], 0.2 / buckets)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     bucketed = Bucketizer(splits=splits, inputCol="place", outputCol="bucket")
-    heads = [(r["bucket"], r["place"]) for r in bucketed.transform(rows.select("place")).groupBy("bucket").agg(F.max("place").alias("place")).orderBy("bucket").collect()]
-    follows = [(place, heads[(i + 1) % len(heads)][0]) for i, (_, place) in enumerate(heads)]
-    follows = docs.sparkSession.createDataFrame(follows, "head double, before double")
+    heads = bucketed.transform(rows.select("doc_id", "place")).groupBy("bucket").agg(F.max("doc_id").alias("head")).orderBy("bucket").collect()
+    follows = [(r["head"], heads[(i + 1) % len(heads)]["bucket"]) for i, r in enumerate(heads)]
+    follows = docs.sparkSession.createDataFrame(follows, "head long, before double")
     places = F.array(F.struct("bucket", F.lit(False).alias("helper")), F.struct(F.col("before").alias("bucket"), F.lit(True).alias("helper")))
     return (
         bucketed.transform(rows)
-        .join(F.broadcast(follows), F.col("place") == F.col("head"), "left")
-        .select("doc_id", "text", "place", F.explode(F.filter(places, lambda x: x["bucket"].isNotNull())).alias("to"))
-        .select("doc_id", "text", "place", "to.bucket", "to.helper")
+        .join(F.broadcast(follows), F.col("doc_id").eqNullSafe(F.col("head")), "left")
+        .select("doc_id", "text", F.explode(F.filter(places, lambda x: x["bucket"].isNotNull())).alias("to"))
+        .select("doc_id", "text", "to.bucket", "to.helper")
         .repartition("bucket")
-        .sortWithinPartitions("bucket", "helper", F.desc("place"), F.xxhash64("text"))
+        .sortWithinPartitions("bucket", "helper", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
         .select("bucket", "helper", "doc_id", "text")
         .mapInArrow(
             _compare_neighbours(width),

@@ -33,6 +33,16 @@ def test_response_to_edits_over_all_neighbours(spark, monkeypatch):
     assert got[8]["fingerprint"] == got[4]["fingerprint"]
 
 
+def test_large_ids_close_together_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BUCKET_CHARS", 100)
+    texts = {2**60 + 50 * i: f"{i} " * 9 for i in range(60)} | {-(2**63) + i: f"low {i} " * 9 for i in range(3)} | {None: "last " * 9}
+    got = {r["doc_id"]: r["edited_sha256"] for r in fingerprints.edit_response(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    order = [*sorted(texts.keys() - {None}, reverse=True), None]
+    for i, following in zip(order, [*order[1:], order[0]]):
+        text, end = texts[i], len(texts[i]) // 3
+        assert got[i] == hashlib.sha256((text[: len(text) - end] + texts[following][:end]).encode()).hexdigest()
+
+
 def test_near_duplicates_and_odd_rows(spark):
     base = [f"w{i}" for i in range(100)]
     rows = [(1, " ".join(base)), (2, " ".join(base[:-2])), (3, " ".join(base[50:])), (4, None), (None, ""), (5, ""), (6, " ".join(base))]

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rafline.llm import fingerprints, html_text, jaccard_join, mixing, packing, quality, repeats, sharding, topk, toxicity
+from rafline.llm import fingerprints, html_text, jaccard_join, mixing, packing, quality, repeats, sharding, token_files, topk, toxicity
 from rafline.llm.tables import read
+from rafline.settings import run_dir
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return topk.nearest(read(spark, data_dir, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document, written to compressed files in order of ids and read back."""
+    folder = run_dir(spark, "tokens")
+    token_files.write_tokens(read(spark, data_dir, "documents"), token_files.vocabulary_path(os.environ["TOKENIZER_DIR"]), folder)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

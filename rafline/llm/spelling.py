@@ -24,10 +24,17 @@ from rafline.llm import hashing, tables
 
 #: Letters of words: A-Z and the letters U+00C0 to U+00FF, accents and all.
 BETWEEN_WORDS = "[^a-zÀ-ÿ]+"
-LETTER_GROUPS = 16
+#: Levels of the trie: letters from the most frequent one on, then six groups of accented ones.
+LEVELS = "etaoinsrhldcumfpgwybvkxjqz"
+LETTER_GROUPS = len(LEVELS) + 6
+_GROUP = np.array([LEVELS.find(chr(c)) if chr(c) in LEVELS else len(LEVELS) + c % 6 for c in range(256)])
+#: Words with more letters of one group than this are told apart by comparison only.
+MOST_COUNTED = 1000
 SUBTREE_WORDS = 2_000
-LEAF_WORDS = 16
+LEAF_WORDS = 32
 ROWS_PER_TASK = 200_000
+#: Letters compared at each end of a word at once; longer words are compared one by one.
+COMPARED_LETTERS = 24
 _LEVEL_KEYS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 64, LETTER_GROUPS, np.uint64)
 
 
@@ -53,9 +60,10 @@ def frequent_words(docs: DataFrame, min_length: int, min_count: int) -> DataFram
 def letter_counts(words: pa.Array) -> np.ndarray:
     """How many letters of each group every word has."""
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    letters = np.frombuffer("".join(words.to_pylist()).encode("latin-1"), np.uint8) % LETTER_GROUPS
+    letters = _GROUP[np.frombuffer("".join(words.to_pylist()).encode("latin-1"), np.uint8)]
     cells = np.repeat(np.arange(len(words)) * LETTER_GROUPS, lengths) + letters
-    return np.bincount(cells, minlength=len(words) * LETTER_GROUPS).reshape(-1, LETTER_GROUPS)
+    counts = np.bincount(cells, minlength=len(words) * LETTER_GROUPS).reshape(-1, LETTER_GROUPS)
+    return np.minimum(counts, MOST_COUNTED).astype(np.int16)
 
 
 def _visits(depth: int):
@@ -83,21 +91,26 @@ def within_budget(words: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.n
     ``words`` are rows of letter counts in lexical order, which makes every node of the trie a
     range of rows. All queries go down together, each as far as its budget allows.
     """
-    budget = np.ones(len(queries), np.int64)
-    stack = [(0, 0, len(words), np.arange(len(queries)), budget, budget)]
+    words, queries = np.ascontiguousarray(words.T), np.ascontiguousarray(queries.T)
+    budget = np.ones(queries.shape[1], np.int16)
+    stack = [(0, 0, words.shape[1], np.arange(len(budget)), budget, budget)]
     while stack:
         level, low, high, active, surplus, deficit = stack.pop()
-        if high - low <= LEAF_WORDS or level == words.shape[1]:
+        if high - low <= LEAF_WORDS or level == len(words):
             for at in range(0, len(active), 20_000):
                 part = slice(at, at + 20_000)
-                change = queries[active[part], None, level:] - words[None, low:high, level:]
-                fits = (np.maximum(change, 0).sum(2) <= surplus[part, None]) & (np.maximum(-change, 0).sum(2) <= deficit[part, None])
-                query, word = np.nonzero(fits)
+                more, less = np.zeros((2, len(active[part]), high - low), np.int16)
+                for asked, has in zip(queries[level:, active[part]], words[level:, low:high]):
+                    change = asked[:, None] - has
+                    extra = np.maximum(change, 0)
+                    more += extra
+                    less += extra - change
+                query, word = np.nonzero((more <= surplus[part, None]) & (less <= deficit[part, None]))
                 yield active[part][query], low + word
             continue
-        column = words[low:high, level]
+        column = words[level, low:high]
         cuts = [0, *(np.flatnonzero(column[1:] != column[:-1]) + 1), high - low]
-        change = queries[active, level]
+        change = queries[level, active]
         for a, b in zip(cuts[:-1], cuts[1:]):
             more = change - column[a]
             fits = (more <= surplus) & (-more <= deficit)
@@ -106,37 +119,57 @@ def within_budget(words: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.n
                 stack.append((level + 1, low + a, low + b, active[fits], surplus[fits] - np.maximum(more, 0), deficit[fits] - np.maximum(-more, 0)))
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether two different words become equal by one inserted, deleted or replaced letter."""
-    if len(a) > len(b):
-        a, b = b, a
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
+class Letters:
+    """Words side by side from their first and from their last letters, to compare many pairs at once."""
+
+    def __init__(self, words: pa.Array):
+        self.words = words
+        self.lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        letters = np.frombuffer("".join(words.to_pylist()).encode("latin-1"), np.uint8)
+        row = np.repeat(np.arange(len(words)), self.lengths)
+        place = np.arange(len(letters)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        self.ends = []
+        for at in (place, self.lengths[row] - 1 - place):
+            table, near = np.zeros((len(words), COMPARED_LETTERS), np.uint8), at < COMPARED_LETTERS
+            table[row[near], at[near]] = letters[near]
+            self.ends.append(table)
+
+    def one_edit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether different words become equal by one inserted, deleted or replaced letter.
+
+        They do if the letters they share at both ends are all but one of the longer word's.
+        """
+        shared = sum(np.argmin(table[a] == table[b], 1) for table in self.ends)
+        longer = np.maximum(self.lengths[a], self.lengths[b])
+        found = (shared >= longer - 1) & (np.abs(self.lengths[a] - self.lengths[b]) <= 1)
+        for i in np.flatnonzero(longer > COMPARED_LETTERS):
+            x, y = sorted((self.words[int(k)].as_py() for k in (a[i], b[i])), key=len)
+            same = next((k for k, (u, v) in enumerate(zip(x, y)) if u != v), len(x))
+            found[i] = x[same + (len(x) == len(y)) :] == y[same + 1 :]
+        return found
 
 
 def _near_in_subtrees(block: pa.Table) -> pa.Table:
     """Both directions of each pair of near words that meets in some subtrees."""
-    block = block.combine_chunks().sort_by([("subtree", "ascending"), ("block", "ascending")])
-    words, n = block["word"].to_pylist(), block["n"].to_numpy()
+    block = block.combine_chunks().sort_by([("subtree", "ascending"), ("block", "ascending"), ("word", "ascending")])
+    words = block["word"].combine_chunks()
     lives, home = block["lives"].to_numpy(), block["home"].to_numpy()
-    counts = letter_counts(block["word"].combine_chunks())
+    counts, letters = letter_counts(words), Letters(words)
     keys = np.stack([block["subtree"].to_numpy(), block["block"].to_numpy()], 1)
     cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
-    near: list[tuple[int, int]] = []
+    near = [np.zeros((2, 0), np.int64)]
     for a, b in zip([0, *cuts], [*cuts, len(words)]):
         living = a + np.flatnonzero(lives[a:b])
         living = living[np.lexsort(counts[living].T[::-1])]
-        for queries, found in within_budget(counts[living], counts[a:b]):
-            # Words of one subtree would meet twice, so only the lesser one counts as a visitor.
-            near += [
-                (q, w)
-                for q, w in zip((a + queries).tolist(), living[found].tolist())
-                if (not home[q] or words[q] < words[w]) and one_edit(words[q], words[w])
-            ]
-    left, right = np.array(near, np.int64).reshape(-1, 2).T
+        for query, word in within_budget(counts[living], counts[a:b]):
+            query, word = a + query, living[word]
+            # Words of one subtree would meet twice, so only the first one counts as a visitor.
+            once = ~home[query] | (query < word)
+            query, word = query[once], word[once]
+            near.append(np.stack([query, word])[:, letters.one_edit(query, word)])
+    left, right = np.concatenate(near, 1)
     ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-    spelled = block["word"].combine_chunks()
-    return pa.table({"word": spelled.take(pa.array(ends)), "other": spelled.take(pa.array(others)), "other_n": n[others]})
+    return pa.table({"word": words.take(pa.array(ends)), "other": words.take(pa.array(others)), "other_n": block["n"].to_numpy()[others]})
 
 
 def near_words(words: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from rafline.llm import spelling
 
 
@@ -61,5 +64,10 @@ def test_texts_without_words(spark):
 
 
 def test_one_edit():
-    assert spelling.one_edit("colour", "color") and spelling.one_edit("abc", "abd") and spelling.one_edit("bc", "abc")
-    assert not spelling.one_edit("abcd", "badc") and not spelling.one_edit("abc", "acb") and not spelling.one_edit("abc", "abcde")
+    long = "abcdefghij" * 4
+    pairs = [("colour", "color", 1), ("abc", "abd", 1), ("bc", "abc", 1), ("aab", "ab", 1), ("abcd", "badc", 0), ("abc", "acb", 0), ("abc", "abcde", 0)]
+    pairs += [(long, long + "a", 1), (long, long[:20] + "x" + long[21:], 1), (long, long[:20] + "xx" + long[22:], 0), (long[:24], long[:25], 1), (long[:24], "x" + long[:24], 1)]
+    letters = spelling.Letters(pa.array([w for pair in pairs for w in pair[:2]]))
+    first = np.arange(0, 2 * len(pairs), 2)
+    for a, b in ((first, first + 1), (first + 1, first)):
+        assert letters.one_edit(a, b).astype(int).tolist() == [near for *_, near in pairs]

@@ -12,6 +12,7 @@ any storage that Spark reaches will do.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Collection, Iterator
 from functools import lru_cache
@@ -23,17 +24,20 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from rafline.llm import hashing, tables
 
 END_TOKEN = 1
 #: Text of one file, in bytes.
-PART_BYTES = 128_000_000
+PART_BYTES = 64_000_000
 #: Words whose ids a Python worker remembers, and the longest one it does.
 KNOWN_WORDS = 400_000
 KNOWN_LENGTH = 64
 
+#: Words that Unicode normalisation leaves as they are, as all of their letters are simple ones.
+_SIMPLE = re.compile("[\0-\u02ff]*")
+
 _DOCUMENT_IDS = 0x184D2A50
 _SEEK_TABLE = 0x184D2A5E
 _CHECKSUMS = 1 << 7
@@ -42,21 +46,34 @@ _ENTRY = np.dtype([("packed", "<u4"), ("unpacked", "<u4"), ("checksum", "<u4")])
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(path), {}
+def _vocabulary(path: str) -> tuple[Tokenizer, Tokenizer, dict[str, bytes]]:
+    """The tokenizer, a copy that only lower-cases words before it splits them, and the ids of known words."""
+    simple = Tokenizer.from_file(path)
+    simple.normalizer = normalizers.Lowercase()
+    return Tokenizer.from_file(path), simple, {}
 
 
-def _word_ids(words: list[str], path: str) -> list[bytes]:
-    """Ids of each word; frequent ones are remembered between batches."""
-    tokenizer, known = _vocabulary(path)
-    new = [w for w in words if w not in known]
-    fresh = {}
-    for at in range(0, len(new), 50_000):
-        part = new[at : at + 50_000]
+def _encode(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    for at in range(0, len(words), 50_000):
+        part = words[at : at + 50_000]
         coded = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, "<u4").tobytes()
         edges = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part) + 1))
-        fresh.update((w, ids[a:b]) for w, a, b in zip(part, edges[:-1].tolist(), edges[1:].tolist()))
+        yield from ((w, ids[a:b]) for w, a, b in zip(part, edges[:-1].tolist(), edges[1:].tolist()))
+
+
+def _word_ids(words: list[str], path: str) -> list[bytes]:
+    """Ids of each word; frequent ones are remembered between batches.
+
+    Most words need no normalisation but lower case, which halves the work. A special token in a word is
+    found before normalisation, so such words take the full way too.
+    """
+    full, simple, known = _vocabulary(path)
+    new: tuple[list[str], list[str]] = ([], [])
+    for word in words:
+        if word not in known:
+            new[_SIMPLE.fullmatch(word) is not None and "<|" not in word].append(word)
+    fresh = dict(_encode(full, new[0])) | dict(_encode(simple, new[1]))
     out = [known[w] if w in known else fresh[w] for w in words]
     if len(known) + len(fresh) > KNOWN_WORDS:
         known.clear()
@@ -86,18 +103,20 @@ def _skippable(kind: int, content: bytes) -> bytes:
     return struct.pack("<II", kind, len(content)) + content
 
 
-def pack_file(documents: Iterator[tuple[int | None, bytes]]) -> bytes:
+def pack_file(documents: Iterator[tuple[int | None, bytes]]) -> bytearray:
     """The bytes of a file of (document id, token ids), which come in order, those without an id first."""
     compressor = zstandard.ZstdCompressor()
-    frames, entries, keys = [], [], []
+    content, entries, keys = bytearray(), [], []
     for key, ids in documents:
-        frames.append(compressor.compress(ids))
-        entries.append((len(frames[-1]), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))
+        frame = compressor.compress(ids)
+        content += frame
+        entries.append((len(frame), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))
         keys.append(key)
     nameless = keys.count(None)
     names = struct.pack("<Q", nameless) + np.array(keys[nameless:], "<i8").tobytes()
     table = np.array(entries, _ENTRY).tobytes() + struct.pack("<IB", len(entries), _CHECKSUMS) + _LAST_BYTES
-    return b"".join([*frames, _skippable(_DOCUMENT_IDS, names), _skippable(_SEEK_TABLE, table)])
+    content += _skippable(_DOCUMENT_IDS, names) + _skippable(_SEEK_TABLE, table)
+    return content
 
 
 def read_index(content: memoryview) -> tuple[list[int | None], np.ndarray]:
@@ -128,7 +147,8 @@ def _write_file(path: str, end_token: int):
         if first is not None:
             content = pack_file(row for part in ([first], rows) for row in part)
             # The writer ends the row with the file's last bytes.
-            yield pa.RecordBatch.from_arrays([pa.array([content[: -len(_LAST_BYTES)]], pa.binary())], ["content"])
+            del content[-len(_LAST_BYTES) :]
+            yield pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
     return run
 

@@ -17,7 +17,7 @@ def vocabulary():
 
 def odd_texts():
     rng = random.Random(8)
-    pieces = ["It's", "THE", "the", "'s", "été", "́", "<|endoftext|>", "<|ENDOFTEXT|>x", "Σίσυφος", "ΟΔΟΣ", "12a3", "...", " ", "\x1c", "\x85", "日本語", "ﬁ", "İI", "🙂👍🏽", "a-b_c", " ", "x" * 300]
+    pieces = ["It's", "THE", "the", "'s", "été", "́", "<|endoftext|>", "<|ENDOFTEXT|>x", "<|endoftext|>\u0338", "ÀÉ", "e\u0301", "Σίσυφος", "ΟΔΟΣ", "12a3", "...", " ", "\x1c", "\x85", "日本語", "ﬁ", "İI", "🙂👍🏽", "a-b_c", " ", "x" * 300]
     return [None, "", " \n ", "<|startoftext|> a"] + [rng.choice((" ", "\n", "\t ", "")).join(rng.choice(pieces) for _ in range(rng.randint(1, 30))) for _ in range(300)]
 
 
@@ -53,7 +53,7 @@ def test_any_reader_unpacks_a_file(spark, vocabulary, tmp_path):
 
 
 def test_damage_concerns_one_document():
-    content = bytearray(token_files.pack_file([(7, b"\1\0\0\0" * 50), (8, bytes(range(200))), (9, b"\2\0\0\0")]))
+    content = token_files.pack_file([(7, b"\1\0\0\0" * 50), (8, bytes(range(200))), (9, b"\2\0\0\0")])
     keys, entries = token_files.read_index(memoryview(content))
     assert keys == [7, 8, 9] and entries["unpacked"].tolist() == [200, 200, 4]
     content[int(entries["packed"][0]) + 30] ^= 1

@@ -19,6 +19,8 @@ FRAMES = (
     "<div id=wrapper><div class=row><div class='col story' data-main=1>{}</div></div></div>",
     "<section class=article-body data-main=1>{}</section>",
     "<div class=container><div data-main=1>{}</div></div>",
+    "<div class='football-report' data-main=1>{}</div>",
+    "<section id=headline-4 data-main=1>{}</section>",
     "<table><tr><td data-main=1>{}</td></tr></table>",
 )
 PARTS = (

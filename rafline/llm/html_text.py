@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 
 from rafline.llm.example_pages import example_pages
 
-UNSEEN = frozenset("title script style noscript noframes template svg math iframe object canvas audio video".split())
+UNSEEN = frozenset("title script style noscript noframes template svg iframe object canvas audio video annotation annotation-xml".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img input".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img input"
+    " math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover mfenced mtable mtr mtd".split()
 )
 EMPTY = frozenset("area base basefont bgsound col embed hr link meta param source track".split())
 #: What a head may hold; any other element ends it, as pages may leave out its end tag.
@@ -34,21 +36,28 @@ INSIDE_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
 HOLDERS = frozenset("ul ol dl table article section main aside div td th body blockquote form".split())
 #: Elements that may begin a region of another kind than the one around them.
 REGIONS = frozenset("#page html body article section main aside nav header footer div form td button select".split())
+#: Whole parts of names, as "foot" is no part of "football"; many come with a word for a box or a list.
 BESIDE = re.compile(
-    r"(?:^|[^a-z])(?:ads?(?![a-z])|advert|aside|banner|bread|comment|consent|cookie|copyright|disqus|foot|gdpr|head|legal|login|menu|meta(?![a-z])|modal|nav"
-    r"|newsletter|notice|notif|alert|pagin|popup|promo|recommend|related|repl(?:y|ies)|respond|search|share|side|signup|social|sponsor|subscri|tags?(?![a-z])|toolbar|widget)"
+    r"(?<![a-z])(?:ads?|advert(?:s|ising|isements?)?|aside|banner|bread(?:crumbs?)?|comments?|consent|cookies?|copyright|disqus|foot(?:er|notes?)?|gdpr|head(?:er)?|legal|login|menu|meta|modal|nav(?:igation)?"
+    r"|newsletter|notices?|notif(?:ications?)?|alert|pag(?:er|ination)|popup|promo(?:tions?|ted)?|recommend(?:ed|ations?)?|related|reply|replies|respond|search|shar(?:e|ing)|side|signup|social"
+    r"|sponsor(?:s|ed)?|subscri(?:be|ption)|tags?|tool|widgets?)(?:area|bar|block|box|container|form|links?|list|menu|section|wrap(?:per)?)?(?![a-z])"
 )
 MAIN = re.compile(r"(?:^|[^a-z])(?:article|body|content|entry|main|post|story|text)(?![a-z])")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "names", "mark", "own", "links", "chars", "link_chars", "title")
+    __slots__ = ("tag", "parent", "names", "mark", "own", "links", "chars", "link_chars", "direct", "title")
 
     def __init__(self, tag: str, parent: int, names: str, mark: int):
         self.tag, self.parent, self.names, self.mark = tag, parent, names, mark
-        self.own = self.links = self.chars = self.link_chars = 0
+        self.own = self.links = self.chars = self.link_chars = self.direct = 0
         self.title = tag == "h1"
 
+    @property
+    def plain(self) -> bool:
+        """Text elements without a name, such as paragraphs, which go by the element around them."""
+        return self.tag not in REGIONS and not self.names
+
 
 class Page(HTMLParser):
     """Block elements in page order, and the text between their borders."""
@@ -58,6 +67,8 @@ class Page(HTMLParser):
         self.nodes = [Node("#page", 0, "", 0)]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.text, self.unseen, self.link, self.head = [0], [], "", 0, False
+        #: How many elements of each tag are open, outside and inside an unseen one.
+        self.counts, self.inside = Counter(), Counter()
         self.feed(html)
         self.close()
         self._end_block()
@@ -65,6 +76,7 @@ class Page(HTMLParser):
             node.chars, node.link_chars = node.chars + node.own, node.link_chars + node.links
             if node is not self.nodes[0]:
                 above = self.nodes[node.parent]
+                above.direct += node.chars if node.plain else 0
                 above.chars, above.link_chars, above.title = above.chars + node.chars, above.link_chars + node.link_chars, above.title or node.title
 
     def _end_block(self) -> None:
@@ -75,17 +87,24 @@ class Page(HTMLParser):
             node.own += len(text)
         self.text = []
 
+    def _leave(self, depth: int) -> None:
+        self.counts.subtract(self.nodes[n].tag for n in self.open[depth:])
+        del self.open[depth:]
+
     def _close(self, tags: set[str] | frozenset[str], within: frozenset[str]) -> None:
+        if not any(self.counts[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.nodes[self.open[depth]].tag
             if tag in tags:
-                del self.open[depth:]
+                self._leave(depth)
                 return
             if tag in within:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen:
+            self.inside[tag] += 1
             return
         self.head = tag == "head" or self.head and tag in IN_HEAD
         if tag in INLINE:
@@ -98,12 +117,12 @@ class Page(HTMLParser):
         if tag in EMPTY or tag == "head":
             return
         if tag in UNSEEN:
-            self.unseen = tag
+            self.unseen, self.inside = tag, Counter()
             return
         if tag in REPEATED:
             self._close(REPEATED[tag], HOLDERS - REPEATED[tag])
         elif self.nodes[self.open[-1]].tag in INSIDE_TEXT:
-            self.open.pop()
+            self._leave(len(self.open) - 1)
         names, mark = "", self.nodes[self.open[-1]].mark
         for name, value in attrs:
             if name in ("class", "id", "role"):
@@ -112,16 +131,24 @@ class Page(HTMLParser):
                 mark = int(value == "1")
         self.nodes.append(Node(tag, self.open[-1], names.lower(), mark))
         self.open.append(len(self.nodes) - 1)
+        self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in UNSEEN:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.unseen and self.inside[tag]:
+            self.inside[tag] -= 1
+            return
         if self.unseen:
-            if tag == self.unseen or tag == "head" and self.head:
+            # Without an end tag of its own, an unseen element ends with the one around it.
+            around = tag != self.unseen and self.counts[tag]
+            if around or tag == self.unseen or tag == "head" and self.head:
                 self.unseen = ""
-        elif tag in INLINE:
+            if not around:
+                return
+        if tag in INLINE:
             self.link = 0 if tag == "a" else self.link
         else:
             self._end_block()
@@ -139,17 +166,17 @@ def evidence(nodes: list[Node]) -> list[list[str]]:
     total = max(1, nodes[0].chars)
     out = []
     for n in nodes:
-        if n.tag not in REGIONS and not n.names:
+        if n.plain:
             out.append(["plain"])
             continue
-        found = [f"tag {n.tag}", f"size {min(5, n.chars.bit_length() // 2)}", f"links {round(3 * min(1, n.link_chars / max(1, n.chars)))}", f"share {round(3 * n.chars / total)}"]
+        found = [f"tag {n.tag}", f"size {min(5, n.chars.bit_length() // 2)}", f"links {round(3 * min(1, n.link_chars / max(1, n.chars)))}", f"share {round(3 * n.chars / total)}", f"direct {round(2 * (n.own + n.direct) / max(1, n.chars))}"]
         out.append(found + ["beside"] * bool(BESIDE.search(n.names)) + ["main"] * bool(MAIN.search(n.names)) + ["title"] * n.title)
     return out
 
 
 def tree(nodes: list[Node]) -> tuple[list[int], list[int]]:
     """Parent of each node, and where its pair potentials start: plain text elements have their own."""
-    return [n.parent for n in nodes], [0 if n.tag in REGIONS or n.names else 4 for n in nodes]
+    return [n.parent for n in nodes], [4 if n.plain else 0 for n in nodes]
 
 
 def marginals(parents: list[int], kinds: list[int], own: list[float], pairs: list[float]) -> tuple[list[float], list[float]]:

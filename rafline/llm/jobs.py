@@ -51,7 +51,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the 400-byte strings that occur elsewhere."""
-    return repeats.remove_repeats(read(spark, data_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

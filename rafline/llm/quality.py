@@ -25,9 +25,10 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     words, starts, edges = hashing.word_hashes(data, bounds)
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(edges))
     solid = np.flatnonzero(_KINDS[data] > 0)
-    last = solid[np.searchsorted(solid, np.append(starts[1:], len(data))) - 1] if len(starts) else starts
+    before = np.append(-1, solid)[np.searchsorted(solid, np.append(starts[1:], len(data)))] if len(starts) else starts
+    last = np.maximum(starts, before)
     again = np.zeros(len(words), np.uint64)
-    again[1:] = words[1:] == words[:-1]
+    again[1:] = (words[1:] == words[:-1]) & (rows[1:] == rows[:-1])
     first = _KINDS[data[starts]]
     second = np.where(last > starts, _KINDS[data[np.minimum(starts + 1, len(data) - 1)]] if len(data) else first, np.uint64(0))
     form = hashing.mix(((first * np.uint64(256) + second) * np.uint64(256) + _KINDS[data[last]]) * np.uint64(2) + again + np.uint64(1))

@@ -23,13 +23,14 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     words, starts, edges = hashing.word_hashes(data, bounds, hashing.SIGNS)
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(edges))
     parts = [(rows, words)]
-    long = starts[np.minimum(starts + BEGINNING, len(data)) == starts + BEGINNING]
+    inside = starts + BEGINNING <= bounds[rows + 1]
+    long = starts[inside]
     letters = np.where(hashing.SIGNS[data], np.uint8(0), data | np.uint8(0x20) * ((data >= 65) & (data <= 90)))
     begun = np.zeros(len(long), np.uint64)
     for k in range(BEGINNING):
         begun = begun * np.uint64(256) + letters[long + k]
     whole = np.all([letters[long + k] > 0 for k in range(BEGINNING)], 0) if len(long) else np.zeros(0, bool)
-    parts.append((rows[: len(long)][whole], hashing.mix(begun[whole] + np.uint64(1 << 60))))
+    parts.append((rows[inside][whole], hashing.mix(begun[whole] + np.uint64(1 << 60))))
     for gap in (1, 2):
         first = labelled.adjacent(words, edges, gap)
         parts.append((rows[first], hashing.mix(words[first] * np.uint64(2 * gap + 1) + words[first + gap])))

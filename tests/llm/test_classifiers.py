@@ -1,7 +1,9 @@
 import random
 import zlib
 
-from rafline.llm import quality, toxicity
+import pyarrow as pa
+
+from rafline.llm import labelled, quality, toxicity
 
 
 def corpus():
@@ -49,3 +51,13 @@ def test_no_labels_and_no_rows(spark):
     for score in (quality.score_quality, toxicity.score_toxicity):
         assert [r["score"] for r in score(docs, labels).collect()] == [0.5, 0.5]
         assert score(docs.limit(0), labels).count() == 0
+
+
+def test_features_stay_inside_their_text():
+    """Texts are scored alike alone, together and in another order, whatever their neighbours."""
+    texts = ["bad idea", "", "idea", "x", "\x01", "\x01 a", "thing", "s and more", "THE END", "end", None, "  end", "end  ", "fop", "doodling is bad"]
+    for features in (quality.features, toxicity.features):
+        alone = {t: [f.tolist() for f in labelled.text_features(pa.array([t], pa.string()), features)] for t in texts}
+        for order in (texts, texts[::-1], sorted(texts, key=str)):
+            together = labelled.text_features(pa.array(order, pa.string()), features)
+            assert [[f.tolist()] for f in together] == [alone[t] for t in order]

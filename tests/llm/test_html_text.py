@@ -57,3 +57,24 @@ def test_articles_of_stored_pages(spark, data_root):
     for row in html_text.extract_main_text(pages).join(pages.select("page_id", "html"), "page_id").collect():
         article = row["html"].split("<article>")[1].split("</article>")[0]
         assert row["text"].count("\n") + 1 >= article.count("<p>") - article.count("<p><b>") and "track(" not in row["text"]
+
+
+def test_misleading_names_formulas_and_missing_end_tags():
+    model = html_text.fit()
+    story = "<p>The home side won three to one after a slow start in the rain.</p><p>Both teams meet again in spring, said the coach after the match.</p>" * 2
+    want = "The home side won three to one after a slow start in the rain.\nBoth teams meet again in spring, said the coach after the match."
+    want += "\n" + want
+    page = '<html><body><nav><a href="/">Home</a></nav>{}<div class="footer">Site map</div></body></html>'
+    for name in ("football-report", "headline-story", "sidewalk", "national", "commentary"):
+        assert html_text.main_text(page.format(f'<div class="{name}">{story}</div>'), model) == want
+    titled = html_text.main_text(page.format(f'<article><h1 class="headline">Three to one</h1>{story}</article>'), model)
+    assert titled == "Three to one\n" + want
+    for odd in ("<video src=a>", "<svg><g><path></g>", "<object><p>No player</p>"):
+        assert html_text.main_text(page.format(f"<article><div>{odd}</div>{story}</article>"), model) == want
+    formula = "<p>Mass: <math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math> holds for every body at rest, as is well known.</p>"
+    assert "Mass: E=mc2 holds" in html_text.main_text(page.format(f"<article>{formula}{story}</article>"), model)
+
+
+def test_unclosed_elements_take_linear_time():
+    html = "<article>" + "<x-y>a " * 100_000 + "</z>" * 100_000
+    assert len(html_text.Page(html).nodes) == 100_002

@@ -12,7 +12,7 @@ import argparse
 import importlib
 from collections.abc import Callable
 
-PLAN_MODULES = ("risk", "reports", "checks", "readmission", "model", "ingest", "refresh")
+PLAN_MODULES = ("risk", "reports", "checks", "readmission", "model", "ingest", "refresh", "care")
 
 
 def find_job(name: str) -> Callable:

@@ -59,15 +59,23 @@ staged as (
              then try_cast(bene_smi_cvrage_tot_mons as integer) end as bene_smi_cvrage_tot_mons
     from beneficiary_summary
 ),
--- The age band is found by counting the band starts that the age has reached.
 members as (
     select desynpuf_id as patient_id_hash, year as payment_year, cast(year - year(bene_birth_dt) as integer) as age,
         if(bene_sex_ident_cd = '2', 'F', 'M') as sex_code,
         if(bene_smi_cvrage_tot_mons < 12, 'New_Enrollee', 'Community') as model_type,
-        sex_code || coalesce(
-            ['0_34', '35_44', '45_54', '55_59', '60_64', '65_69', '70_74', '75_79', '80_84', '85_89', '90_94'][
-                len(list_filter([0, 35, 45, 55, 60, 65, 70, 75, 80, 85, 90], lambda start: start <= age))
-                + if(age >= 95, 1, 0)], '95_GT') as base_demographic_variable_code
+        sex_code || case
+            when age between 0 and 34 then '0_34'
+            when age between 35 and 44 then '35_44'
+            when age between 45 and 54 then '45_54'
+            when age between 55 and 59 then '55_59'
+            when age between 60 and 64 then '60_64'
+            when age between 65 and 69 then '65_69'
+            when age between 70 and 74 then '70_74'
+            when age between 75 and 79 then '75_79'
+            when age between 80 and 84 then '80_84'
+            when age between 85 and 89 then '85_89'
+            when age between 90 and 94 then '90_94'
+            else '95_GT' end as base_demographic_variable_code
     from staged
 ),
 weights as (
@@ -104,6 +112,31 @@ stays as (
     from (select patient_id_hash, stays[i] as stay, stays[i - 1] as before, stays[i + 1] as after
           from (select *, unnest(range(1, len(stays) + 1)) as i from stay_lists))
 ),
+-- A claim's stay ends with the latest end among its records that begin as early as any.
+claim_records as (
+    select patient_id_hash, claim_id, "PRVDR_NUM" as provider, claim_start_date as first_day, claim_end_date as last_day
+    from claim_versions
+    qualify first_day = min(first_day) over (partition by patient_id_hash, claim_id)
+),
+claim_stays as (
+    select patient_id_hash, claim_id, first_day, max(last_day) as last_day from claim_records group by all having max(last_day) >= first_day
+),
+-- An episode begins with every first day that no earlier stay reaches.
+episode_starts as (
+    select distinct patient_id_hash, first_day as episode_start from claim_stays s
+    where not exists (from claim_stays e where e.patient_id_hash = s.patient_id_hash and e.first_day < s.first_day and e.last_day >= s.first_day)
+),
+episode_stays as (
+    select * from claim_stays s asof join episode_starts e on s.patient_id_hash = e.patient_id_hash and s.first_day >= e.episode_start
+),
+episodes as (
+    select patient_id_hash, episode_start, episode_end, claims, providers, total_payment,
+        cast(lead(episode_start) over (partition by patient_id_hash order by episode_start) - episode_end as integer) as days_to_next
+    from (select patient_id_hash, episode_start, max(last_day) as episode_end, count(*) as claims, sum(claim_payment_amount) as total_payment
+          from episode_stays join silver using (patient_id_hash, claim_id) group by all)
+    join (select patient_id_hash, episode_start, count(distinct nullif(provider, '')) as providers
+          from episode_stays join claim_records using (patient_id_hash, claim_id) group by all) using (patient_id_hash, episode_start)
+),
 training as (
     select patient_id_hash, payment_year, demographic_weight, disease_weight, raw_raf_score, age, sex_code, readmitted_30d
     from (select patient_id_hash, claim_year as payment_year, cast(bool_or(returned) as integer) as readmitted_30d from stays group by all)

@@ -54,8 +54,8 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), bounds
 
 
-def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole values of about ``CHUNK_BYTES``.
+def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of whole values of about ``size`` bytes.
 
     Yields the first row, the bytes and the bounds inside them.
     """
@@ -64,7 +64,7 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data, bounds = utf8(column)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         end = min(end, len(column))
         yield row, data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
         row = end

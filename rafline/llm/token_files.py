@@ -34,7 +34,11 @@ PART_BYTES = 64_000_000
 #: Words whose ids a Python worker remembers, and the longest one it does.
 KNOWN_WORDS = 400_000
 KNOWN_LENGTH = 64
+#: Text encoded at once, in bytes.
+CHUNK_BYTES = 8_000_000
 
+#: Signs that often end a word and are split from its letters.
+SIGNS = frozenset(".,;:!?")
 #: Words that Unicode normalisation leaves as they are, as all of their letters are simple ones.
 _SIMPLE = re.compile("[\0-\u02ff]*")
 
@@ -62,23 +66,33 @@ def _encode(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes
         yield from ((w, ids[a:b]) for w, a, b in zip(part, edges[:-1].tolist(), edges[1:].tolist()))
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """A word as it is looked up: plain ones in lower case, without the sign that ends them."""
+    if not word.isascii() or "<|" in word:
+        return word, ""
+    word = word.lower()
+    return (word[:-1], word[-1]) if word[-1:] in SIGNS and word[:-1].isalpha() else (word, "")
+
+
 def _word_ids(words: list[str], path: str) -> list[bytes]:
-    """Ids of each word; frequent ones are remembered between batches.
+    """Ids of each word; words are remembered between batches.
 
     Most words need no normalisation but lower case, which halves the work. A special token in a word is
     found before normalisation, so such words take the full way too.
     """
     full, simple, known = _vocabulary(path)
-    new: tuple[list[str], list[str]] = ([], [])
-    for word in words:
-        if word not in known:
-            new[_SIMPLE.fullmatch(word) is not None and "<|" not in word].append(word)
-    fresh = dict(_encode(full, new[0])) | dict(_encode(simple, new[1]))
-    out = [known[w] if w in known else fresh[w] for w in words]
-    if len(known) + len(fresh) > KNOWN_WORDS:
+    if len(known) > KNOWN_WORDS:
         known.clear()
-    known.update((w, ids) for w, ids in fresh.items() if len(w) <= KNOWN_LENGTH)
-    return out
+    parts = [_parts(w) for w in words]
+    new = {p for p, _ in parts if p not in known} | {*SIGNS, ""}
+    plain = {w for w in new if _SIMPLE.fullmatch(w) and "<|" not in w}
+    known.update(_encode(full, list(new - plain)))
+    known.update(_encode(simple, list(plain)))
+    ids = [known[word] + known[sign] if sign else known[word] for word, sign in parts]
+    for word in new:
+        if len(word) > KNOWN_LENGTH:
+            del known[word]
+    return ids
 
 
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +150,7 @@ def _write_file(path: str, end_token: int):
         end = struct.pack("<I", end_token)
         for batch in batches:
             texts = batch["text"].cast(pa.large_string())
-            for row, _, bounds in hashing.chunks(texts):
+            for row, _, bounds in hashing.chunks(texts, CHUNK_BYTES):
                 ids, edges = encode_texts(texts.slice(row, len(bounds) - 1), path)
                 for key, a, b in zip(batch["doc_id"].slice(row, len(bounds) - 1).to_pylist(), edges[:-1], edges[1:]):
                     yield key, ids[a:b].tobytes() + end

@@ -10,6 +10,8 @@ from rafline.plans import reference_sql, reference_sql_names
 APPROXIMATE = {
     "approx_distinct_patients_by_year": ({"patients_estimate": 0.05}, ["claim_year"]),
     "approx_payment_quantiles_by_year": ({"p50": 0.02, "p90": 0.02, "p99": 0.02}, ["claim_year"]),
+    # Versions of the two claims may lie different numbers of days apart, and any of them serves.
+    "readmission_alerts": ({"days_between": 30.0}, ["patient_id_hash", "discharge_claim_id", "claim_id"]),
     "approx_raf_quantiles": ({"p50": 0.02, "p90": 0.02, "p99": 0.02}, ["payment_year"]),
 }
 

@@ -61,8 +61,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
 
     Takes ``doc_id``, ``text`` and ``source``. Returns all columns of ``docs`` and
     ``copy_number``, from 1; documents with a count of 0 are absent. Null is a source of its
-    own. Rows equal in id and text get equal counts. Null and empty texts are drawn too.
+    own. Rows equal in id and text get equal counts. Null and empty texts are drawn too. An
+    input column ``copy_number`` gives way to the new one.
     """
+    docs = docs.drop("copy_number")
     draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / MEAN_AT_ONCE)).cast("int")
     rates = tables.cut(source_rates(docs, weights, epochs)).select(
         F.col("source").alias("_source"), draws.alias("_draws"), _poisson_bounds(F.col("rate") / draws).alias("_bounds")

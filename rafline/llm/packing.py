@@ -208,8 +208,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Takes any table with a ``length`` from 1 to ``capacity`` and returns all its columns.
     No sequence exceeds ``capacity``, and offsets in it have no gaps. Equal rows are pieces of
-    their own.
+    their own. Input columns ``sequence_id`` and ``offset`` give way to the new ones.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     counts = np.zeros(capacity + 1, np.int64)
     content = [c for c in pieces.columns if c != "ids"]
     pieces = tables.cut(pieces)

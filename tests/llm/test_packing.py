@@ -59,3 +59,10 @@ def test_white_space_of_any_length():
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for text in ("a" + " " * 1_000_100 + "b<|endoftext|>", "\n" * 1_200_000 + "b", "a" + " " * 390_000 + "b"):
         assert packing.encode(text, folder) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_packed_rows_can_be_packed_again(spark):
+    pieces = spark.createDataFrame([(1, 600), (2, 400), (3, 500)], "doc_id long, length long")
+    once = packing.pack(pieces)
+    again = packing.pack(once)
+    assert again.columns == once.columns and sorted(again.collect()) == sorted(once.collect())

@@ -73,3 +73,10 @@ def test_nearest_equals_sorting_all_scores(spark, monkeypatch):
     assert sorted(map(tuple, topk.nearest(table).collect())) == expected
     assert topk.nearest(table.filter("vec_id in (0, 3)")).count() == 1
     assert topk.nearest(table.limit(0)).count() == 0
+
+
+def test_mixed_rows_can_be_mixed_again(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "ab"[i % 2]) for i in range(40)], "doc_id long, text string, source string")
+    once = mixing.mix_sources(docs)
+    again = mixing.mix_sources(once)
+    assert again.columns == once.columns and again.filter("copy_number < 1").isEmpty()

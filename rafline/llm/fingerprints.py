@@ -23,6 +23,7 @@ WIDTH = 5
 PERMUTATIONS = 128
 BAND_ROWS = 4
 BUCKET_CHARS = 16_000_000
+MOST_BUCKETS = 20_000
 _DRAWN = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 32, (2, PERMUTATIONS), np.uint32)
 _FACTORS, _MASKS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
 
@@ -117,11 +118,12 @@ def edit_response(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     follow each other by text.
 
     Ids are cut into buckets of neighbours at their quantiles, for which they are rounded, and each bucket also gets the
-    first document of the next one, so texts are shuffled once.
+    first document of the next one, so texts are shuffled once. There are at most ``MOST_BUCKETS``, so that the list of their
+    first ids stays small; a task sorts its bucket on disk and streams through it.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**63))).alias("place"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(64, chars // BUCKET_CHARS)
+    buckets = min(max(64, chars // BUCKET_CHARS), MOST_BUCKETS)
     cuts = rows.select("place").approxQuantile("place", [i / buckets for i in range(1, buckets)], 0.2 / buckets)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     bucketed = Bucketizer(splits=splits, inputCol="place", outputCol="bucket")
@@ -134,7 +136,7 @@ def edit_response(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         .join(F.broadcast(follows), F.col("doc_id").eqNullSafe(F.col("head")), "left")
         .select("doc_id", "text", F.explode(F.filter(places, lambda x: x["bucket"].isNotNull())).alias("to"))
         .select("doc_id", "text", "to.bucket", "to.helper")
-        .repartition("bucket")
+        .repartition(buckets, "bucket")
         .sortWithinPartitions("bucket", "helper", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
         .select("bucket", "helper", "doc_id", "text")
         .mapInArrow(

@@ -3,8 +3,10 @@
 Two texts link when their shingle sets overlap by the threshold. The join has two levels:
 
 1. Hashes are cut into so many ranges that two sets within the threshold must agree
-   in one whole range (each difference can spoil one range only). Sets that agree
-   in none are never compared. This holds for each pair, so no link is lost.
+   in one whole range (each difference can spoil one range only). Ranges of small sets
+   would hold a shingle or two; these sets must agree in several of their smallest hashes
+   instead. Sets that agree in none are never compared. This holds for each pair, so no
+   link is lost.
 2. Sets that are connected by such agreements form the input of a signature tree. Its
    nodes hold the OR of token bitmaps and the range of set sizes below them. Pairs of
    nodes are traversed from the top and dropped when even their largest possible overlap
@@ -19,11 +21,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rafline.llm import hashing, tables
@@ -31,6 +34,8 @@ from rafline.llm.components import components
 
 BLOCK_SHINGLES = 2_000_000
 FANOUT = 8
+SMALL_SET = 28
+SUBSETS = 24
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -75,10 +80,45 @@ def size_classes(n: int, percent: int) -> list[tuple[int, int, int]]:
     return out
 
 
+@lru_cache(maxsize=1 << 10)
+def _shared_hashes(low: int, percent: int) -> int:
+    """How many hashes a key of small sets holds: as many as ``SUBSETS`` keys for a set allow.
+
+    Different sets within the threshold share ``percent / (100 - percent)`` shingles at least.
+    """
+    largest = (max(low + 1, low * 3 // 2) - 1) * 100 // percent
+    others = largest * (100 - percent) // 100
+    shared = 1
+    while shared < percent // max(1, 100 - percent) and math.comb(others + shared + 1, others) <= SUBSETS:
+        shared += 1
+    return shared
+
+
+@lru_cache(maxsize=1 << 10)
+def _choices(n: int, k: int) -> np.ndarray:
+    return np.array(list(combinations(range(n), k)), np.int64)
+
+
+def _subset_keys(hashes: np.ndarray, percent: int, low: int) -> np.ndarray:
+    """Keys of a small set, one of which it has in common with every set that it links to.
+
+    The smallest hashes that two linked sets share are among the smallest of each set, with
+    no more others before them than the threshold allows. Every choice of so many is a key.
+    """
+    shared = _shared_hashes(low, percent)
+    if len(hashes) < shared:
+        return np.zeros(0, np.uint64)
+    first = hashing.mix(hashes[: len(hashes) * (100 - percent) // 100 + shared])
+    return hashing.mix(first[_choices(len(first), shared)].sum(1, dtype=np.uint64) + np.uint64(low << 32))
+
+
 def _range_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """One key for each hash range: equal keys mean equal shingles there."""
     keys = []
     for low, ranges, spare in size_classes(len(hashes), percent):
+        if low < SMALL_SET:
+            keys.append(_subset_keys(hashes, percent, low))
+            continue
         edges = np.searchsorted(hashes, (np.arange(ranges) * ((1 << 64) / ranges)).astype(np.uint64))
         sizes = np.diff(edges, append=len(hashes))
         sums = np.zeros(ranges, np.uint64)
@@ -116,7 +156,7 @@ class SignatureTree:
         order = sorted(range(len(sets)), key=lambda i: (sets[i][0], len(sets[i])))
         self.sets, self.order, self.percent = [sets[i] for i in order], order, percent
         sizes = np.array([len(s) for s in self.sets])
-        width = 1 << min(16, max(6, int(4 * sizes.max()).bit_length()))
+        width = 1 << min(16, max(6, int(4 * sizes.mean()).bit_length()))  # all bitmaps take a few bits for each shingle
         bits = np.zeros((len(sets), width), bool)
         for row, s in zip(bits, self.sets):
             row[(s & np.uint64(width - 1)).astype(np.int64)] = True
@@ -211,8 +251,9 @@ def similar_documents(
     copies = tables.cut(sets.join(firsts, "set_id").select("doc_id", "first_id", "n"))
     equal = copies.select("doc_id", "first_id")
 
-    keys = texts.mapInArrow(_list_keys(width, make_keys), "key long, doc_id long")
-    met = keys.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("key"))).filter("doc_id > first_id").select("doc_id", "first_id").distinct()
+    keys = tables.cut(texts.mapInArrow(_list_keys(width, make_keys), "key long, doc_id long"))
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("last_id > first_id")
+    met = keys.join(shared, "key").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
     groups = components(met.union(equal)).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "group")
     members = copies.filter("doc_id = first_id").select("doc_id", "n").distinct().join(groups, "doc_id")
     weights = members.groupBy("group").agg(F.count("*").alias("members"), F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")).filter("members > 1")

@@ -8,8 +8,9 @@ groups are exactly the repeated windows. No order beyond that depth is made.
 The first digit of a window is the smallest hash among its short grams. Neighbouring
 windows mostly share it, so a run of them travels as one row. A digit seen once ends
 its run; where all runs of a digit are equal, all their windows repeat. Only the other
-runs are taken apart to single windows, in blocks of many digits, or, for a digit with
-more than ``BLOCK_RUNS`` runs, as rows that are counted before they are shuffled.
+runs are taken apart to single windows. A block of many first digits is ordered by one pass
+for each of ``DIGITS`` stretches of the content, from the first to the last. Windows of a
+digit with more than ``BLOCK_RUNS`` runs are dealt as rows that are counted before they are shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from rafline.llm import hashing, tables
 
 BLOCK_RUNS = 20_000
+DIGITS = 8
 _KEY = "doc_id long, row_key long"
 
 
@@ -97,23 +99,49 @@ def _cut_pieces(unit: str, length: int):
     return run
 
 
-def _windows(pieces: pa.Array, unit: str, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and place of every window of the pieces."""
-    hashes = [hashing.RangeHash(_sequence(np.frombuffer(p.as_buffer(), np.uint8), unit)[0]).windows(length) for p in pieces]
-    counts = np.array([len(h) for h in hashes], np.int64)
+def _windows(pieces: pa.Array, unit: str, length: int, digits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Row and place of every window of the pieces, and where its digits stand.
+
+    The digits of the window ``i`` are ``values[at[i] + step]`` for each of the steps.
+    """
+    width = -(-length // digits)
+    values = [hashing.RangeHash(_sequence(np.frombuffer(p.as_buffer(), np.uint8), unit)[0]).windows(width) for p in pieces]
+    sizes = np.array([len(v) for v in values], np.int64)
+    counts = np.maximum(sizes - (length - width), 0)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(counts)), counts), place
+    at = np.repeat(np.cumsum(sizes) - sizes, counts) + place
+    steps = [*range(0, length - width, width), length - width]
+    return np.concatenate([*values, np.zeros(0, np.uint64)]), at, np.repeat(np.arange(len(counts)), counts), place, steps
+
+
+def _equal_windows(values: np.ndarray, at: np.ndarray, steps: list[int]) -> np.ndarray:
+    """Which windows have an equal one, by one pass for each digit.
+
+    Groups lie together. A pass sorts those whose digits differ and drops what is left alone.
+    """
+    left, group = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for step in steps:
+        if not len(left):
+            break
+        digit = values[at[left] + step]
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        mixed = np.flatnonzero(np.logical_or.reduceat(digit != digit[starts][group], starts)[group])
+        order = mixed[np.lexsort((digit[mixed], group[mixed])) if step else np.argsort(digit[mixed])]
+        left[mixed], digit[mixed] = left[order], digit[order]
+        new = np.concatenate([[True], (digit[1:] != digit[:-1]) | (group[1:] != group[:-1])])
+        more = ~(new & np.append(new[1:], True))
+        left, group = left[more], np.cumsum(new[more]) - 1
+    again = np.zeros(len(at), bool)
+    again[left] = True
+    return again
 
 
 def _repeated_in_block(unit: str, length: int):
     """Repeated spans among all runs of some digits."""
 
     def run(block: pa.Table) -> pa.Table:
-        hashes, row, place = _windows(block["piece"].combine_chunks(), unit, length)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        again = np.zeros(len(hashes), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
+        values, at, row, place, steps = _windows(block["piece"].combine_chunks(), unit, length, DIGITS)
+        again = _equal_windows(values, at, steps)
         row, place = row[again], place[again]
         edge = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)])) if len(row) else row
         end = np.append(edge[1:], len(row)) - 1 if len(row) else row
@@ -131,11 +159,11 @@ def _list_windows(unit: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                hashes, row, place = _windows(part["piece"], unit, length)
+                values, at, row, place, steps = _windows(part["piece"], unit, length, 2)
                 keys = part.select(["doc_id", "row_key", "first"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [keys["doc_id"], keys["row_key"], pa.array(hashes.view(np.int64)), pa.array(keys["first"].to_numpy() + place)],
-                    ["doc_id", "row_key", "window", "start"],
+                    [keys["doc_id"], keys["row_key"], *(pa.array(values[at + s].view(np.int64)) for s in (steps[0], steps[-1])), pa.array(keys["first"].to_numpy() + place)],
+                    ["doc_id", "row_key", "head", "tail", "start"],
                 )
 
     return run
@@ -170,9 +198,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
         .groupBy(F.pmod(F.xxhash64("digit"), F.lit(blocks)).alias("block"))
         .applyInArrow(_repeated_in_block(unit, length), f"{_KEY}, start long, end long")
     )
-    windows = pieces.filter(F.col("runs") > BLOCK_RUNS).mapInArrow(_list_windows(unit, length), f"{_KEY}, window long, start long")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    many = windows.join(twice, "window").select("doc_id", "row_key", "start", (F.col("start") + length).alias("end"))
+    windows = pieces.filter(F.col("runs") > BLOCK_RUNS).mapInArrow(_list_windows(unit, length), f"{_KEY}, head long, tail long, start long")
+    twice = windows.groupBy("head", "tail").agg(F.count("*").alias("n")).filter("n > 1").select("head", "tail")
+    many = windows.join(twice, ["head", "tail"]).select("doc_id", "row_key", "start", (F.col("start") + length).alias("end"))
     full = met.filter(whole).select("doc_id", "row_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     return full.union(few).union(many)
 

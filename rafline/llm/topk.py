@@ -1,6 +1,7 @@
 """Exact top-k search by inner product, by refining score histograms.
 
-All vectors are scored against all queries in blocks. A round counts, for each query, how many
+Vectors are stored once, in blocks, and blocks of queries are sent to all of them in turn, so
+stored data grow with the table only. A round counts, for each query, how many
 scores fall into each bin of the interval that holds its kth best score, and narrows the
 interval to one bin. When bins are one unit wide, the kth score is known; a last pass keeps
 the scores above it and the smallest ids among those equal to it. Only counts and
@@ -17,19 +18,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rafline.llm import tables
+from rafline.settings import run_dir
 
 BINS = 4096
 QUERY_BLOCK = 2048
 VECTOR_BLOCK = 8192
-_PACKED = pa.schema([("block", pa.int64())] + [(c, pa.binary()) for c in ("query_ids", "queries", "vec_ids", "vectors")])
 
 
 def _pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    """One row with the queries and vectors of a block pair as matrices."""
-    is_query = rows["is_query"].to_numpy()
-    ids, units = rows["vec_id"].to_numpy(), rows["units"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    parts = [x[m].tobytes() for m in (is_query, ~is_query) for x in (ids, units)]
-    return pa.Table.from_arrays([pa.array([key[1].as_py()], pa.int64()), *(pa.array([p], pa.binary()) for p in parts)], schema=_PACKED)
+    """One row with the ids and the components of a block of vectors."""
+    ids, units = rows["vec_id"].to_numpy(), rows["units"].combine_chunks().flatten().to_numpy()
+    return pa.table({"length": pa.array([key[0].as_py()], pa.int32()), "block": pa.array([key[1].as_py()], pa.int64()), "ids": [ids.tobytes()], "units": [units.tobytes()]})
+
+
+def _in_blocks(rows: DataFrame, blocks: int, ids: str, units: str) -> DataFrame:
+    """Vectors of equal length packed into about ``blocks`` rows, with names for both matrices."""
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
+    packed = rows.groupBy(F.size("units").alias("length"), block).applyInArrow(_pack, "length int, block long, ids binary, units binary")
+    return tables.cut(packed.withColumnsRenamed({"ids": ids, "units": units}))
 
 
 def _scores(row: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -95,25 +101,27 @@ def nearest(vectors: DataFrame, is_query: str = "vec_id % 50 = 0", k: int = 5, s
     rows = tables.cut(rows.withColumn("is_query", F.coalesce(F.expr(is_query), F.lit(False))))
     square = F.aggregate("units", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     found = rows.agg(F.count("*"), F.count_if("is_query"), F.max(square)).first()
-    query_blocks, vector_blocks = found[1] // QUERY_BLOCK + 1, found[0] // VECTOR_BLOCK + 1
     reach = int(min(found[2] or 0.0, 2.0**61)) + 1  # no inner product is beyond the longest vector's square
 
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    asked = rows.filter("is_query").select("*", block(query_blocks).alias("block"), every(vector_blocks).alias("part"))
-    scored = rows.select("vec_id", "units", F.lit(False).alias("is_query"), every(query_blocks).alias("block"), block(vector_blocks).alias("part"))
-    packed = tables.cut(
-        asked.union(scored)
-        .groupBy(F.size("units").alias("length"), "block", "part")
-        .applyInArrow(_pack, "block long, query_ids binary, queries binary, vec_ids binary, vectors binary")
-    )
+    turns = found[1] // QUERY_BLOCK + 1
+    stored = _in_blocks(rows.select("vec_id", "units"), found[0] // VECTOR_BLOCK + 1, "vec_ids", "vectors").drop("block")
+    asked = _in_blocks(rows.filter("is_query").select("vec_id", "units"), turns, "query_ids", "queries")
+    ids = rows.filter("is_query").select(F.col("vec_id").alias("query_id"), F.size("units").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(turns)).alias("block"))
+    folder = run_dir(vectors.sparkSession, "nearest")
+    for turn in range(turns):
+        own = F.col("block") == turn
+        _best_of_block(stored, asked.filter(own).drop("block"), ids.filter(own).drop("block"), k, reach).write.mode("append").parquet(folder)
+    return vectors.sparkSession.read.parquet(folder)
+
 
+def _best_of_block(stored: DataFrame, asked: DataFrame, ids: DataFrame, k: int, reach: int) -> DataFrame:
+    """The ``k`` best vectors for each query of one block, which is small enough to be sent everywhere."""
     step = -(-(2 * reach + 1) // BINS)
-    state = rows.filter("is_query").select(F.col("vec_id").alias("query_id"), F.lit(-reach).alias("low"), F.lit(reach + 1).alias("high"), F.lit(step).alias("step"), F.lit(k).cast("long").alias("need"))
+    state = ids.select("query_id", "length", F.lit(-reach).alias("low"), F.lit(reach + 1).alias("high"), F.lit(step).alias("step"), F.lit(k).cast("long").alias("need"))
 
     def with_state(state: DataFrame) -> DataFrame:
-        own = state.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))
-        return packed.join(own.groupBy("block").agg(F.collect_list(F.struct("query_id", "low", "high", "step", "need")).alias("state")), "block")
+        known = state.groupBy("length").agg(F.collect_list(F.struct("query_id", "low", "high", "step", "need")).alias("state"))
+        return stored.join(F.broadcast(asked.join(known, "length")), "length")
 
     above = Window.partitionBy("query_id").orderBy(F.desc("bin"))
     while True:
@@ -122,14 +130,11 @@ def nearest(vectors: DataFrame, is_query: str = "vec_id % 50 = 0", k: int = 5, s
         # The bin that holds the kth score, or the last one where there are fewer scores.
         reached = F.max(F.when(F.col("upto") >= F.col("need"), F.struct("bin", (F.col("upto") - F.col("n")).alias("over"))))
         last = F.min(F.struct("bin", (F.col("upto") - F.col("n")).alias("over")))
-        held = ranked.groupBy("query_id", "low", "high", "step", "need").agg(F.coalesce(reached, last).alias("held"))
+        held = ranked.groupBy("query_id", "length", "low", "high", "step", "need").agg(F.coalesce(reached, last).alias("held"))
         finer = -(-step // BINS)
         low = F.col("low") + F.col("held.bin") * F.col("step")
-        state = tables.cut(
-            held.select(
-                "query_id", low.alias("low"), (low + F.col("step")).alias("high"), F.lit(finer).cast("long").alias("step"), (F.col("need") - F.col("held.over")).alias("need")
-            )
-        )
+        need = F.col("need") - F.col("held.over")
+        state = tables.cut(held.select("query_id", "length", low.alias("low"), (low + F.col("step")).alias("high"), F.lit(finer).cast("long").alias("step"), need.alias("need")))
         if step == 1:
             break
         step = finer

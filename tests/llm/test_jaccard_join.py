@@ -1,8 +1,11 @@
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from rafline.llm import jaccard_join
+from rafline.llm import fingerprints, jaccard_join
 
 
 def shingles(text, width):
@@ -25,7 +28,7 @@ def made_up_texts():
     rng = random.Random(3)
     line = "the same line stands in every other text here"
     texts = [None, "", " \n\t ", "One", "one", "one two", "One\ttwo\n"]
-    for size in (8, 15, 25, 60, 150, 400):
+    for size in (8, 12, 15, 21, 25, 31, 40, 60, 150, 400):
         base = [f"w{rng.randrange(3000)}" for _ in range(size)]
         for _ in range(12):
             words = list(base)
@@ -60,3 +63,26 @@ def test_size_classes_have_more_ranges_than_allowed_differences():
             shared = set(jaccard_join.size_classes(small, percent)) & set(jaccard_join.size_classes(large, percent))
             allowed = (small + large) * (100 - percent) // (100 + percent)
             assert any(ranges - spare > allowed for _, ranges, spare in shared)
+
+
+@pytest.mark.parametrize("words", [13, 22])
+def test_a_common_phrase_makes_no_candidates_of_short_texts(words):
+    rng = random.Random(words)
+    draw = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    texts = pa.array([f"{draw(words // 2)} one phrase that all share {draw(words - words // 2 - 5)}" for _ in range(3000)])
+    met = Counter(k for s in jaccard_join._sets(texts, 3) for k in jaccard_join._range_keys(s, 90).tolist())
+    assert max(met.values()) < 40
+
+
+def test_bands_find_every_pair_near_the_threshold():
+    rng = random.Random(9)
+    bands = missed = 0
+    for _ in range(2000):
+        shared, own = rng.randrange(40, 400), rng.randrange(1, 10)
+        draw = lambda n: np.array([rng.getrandbits(64) for _ in range(n)], np.uint64)
+        both = draw(shared)
+        a, b = (np.unique(np.append(both, draw(max(1, shared * own // 80)))) for _ in range(2))
+        if 100 * shared >= 80 * (len(a) + len(b) - shared):
+            bands += 1
+            missed += not np.isin(fingerprints.band_keys(a), fingerprints.band_keys(b)).any()
+    assert bands > 1000 and missed == 0

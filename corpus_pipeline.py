@@ -48,8 +48,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every document's tokens in training sequences of 1024 tokens."""
-    return packing.pack(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], keep_ids=False))
+    """Token ids of every document, with their place in training sequences of 1024 tokens."""
+    return packing.pack(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"]))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -17,4 +19,7 @@ def test_stages_keep_columns_and_take_effect(spark, data_root):
 
 
 def test_whole_run(spark, data_root):
-    assert corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).filter("offset + length > 1024").count() == 0
+    pieces = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
+    assert pieces.filter("offset + length > 1024 OR size(ids) <> length").isEmpty()
+    whole = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert not whole.isEmpty() and whole.filter("n <> end").isEmpty()

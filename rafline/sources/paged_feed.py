@@ -19,8 +19,10 @@ Options:
 
 from __future__ import annotations
 
+import gzip
 import json
 import time
+import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -35,20 +37,23 @@ from rafline.sources.feed import RECORD_SCHEMA
 PAGE_RECORDS = 1000
 #: Feeds with more pages than this are read several pages a task.
 MOST_TASKS = 5000
+#: First bytes of gzipped content.
+GZIP = b"\x1f\x8b"
 
 
 def fetch_page(options: Mapping[str, str], page: int) -> dict:
-    """One page of the feed; failed requests are repeated after a growing pause."""
+    """One page of the feed, which may come gzipped; failed requests are repeated after a growing pause."""
     options = {name.lower(): value for name, value in options.items()}
     places = {"updated_after": options.get("updatedafter") or "", "page": str(page), "limit": options.get("limit", str(PAGE_RECORDS))}
     url = options["url"].format_map({k: quote(v, safe="") for k, v in places.items()})
-    key = options.get("apikey")
+    headers = {"Accept-Encoding": "gzip", **({"X-API-Key": options["apikey"]} if options.get("apikey") else {})}
     attempts = int(options.get("attempts", 5))
     for attempt in range(1, attempts + 1):
         try:
-            with urlopen(Request(url, headers={"X-API-Key": key} if key else {}), timeout=60) as answer:
-                return json.load(answer)
-        except (OSError, ValueError):
+            with urlopen(Request(url, headers=headers), timeout=60) as answer:
+                content = answer.read()
+            return json.loads(gzip.decompress(content) if content.startswith(GZIP) else content)
+        except (OSError, ValueError, EOFError, zlib.error):
             if attempt == attempts:
                 raise
             time.sleep(min(30, 0.1 * 2**attempt))

@@ -1,6 +1,6 @@
 """Pulling a paged feed into Bronze, from where the last pull ended.
 
-A pull lands its records as newline-delimited JSON in a folder of its own. Only when its last page
+A pull lands its records as gzipped newline-delimited JSON in a folder of its own. Only when its last page
 has landed is the pull noted, with the cursor that the next one sends. A pull that stopped half-way is not
 noted, so its folder never counts and the next pull asks for the same records again.
 """
@@ -44,7 +44,7 @@ def pull(spark: SparkSession, base: str, feed: Mapping[str, str], cursor: str |
         return 0
     folder = f"pull-{number}-{uuid.uuid4().hex[:12]}"
     spark.dataSource.register(paged_feed.PagedFeed)
-    spark.read.format("paged_feed").options(**asked).load().write.json(os.path.join(base, "bronze_claims", folder))
+    spark.read.format("paged_feed").options(**asked).load().write.json(os.path.join(base, "bronze_claims", folder), compression="gzip")
     found = ingest.advance_cursor(landed_records(spark, base, [folder]), cursor).first()
     spark.createDataFrame([(number, folder, found.cursor, found.landed)], PULLS).coalesce(1).write.mode("append").parquet(os.path.join(base, "pulls"))
     return found.landed

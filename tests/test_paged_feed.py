@@ -1,7 +1,9 @@
 """Pulling a paged feed, with saved answers in place of a service. Records are made up for the test."""
 
+import gzip
 import json
 import os
+import shutil
 
 import pytest
 
@@ -79,8 +81,25 @@ def test_failed_requests_are_repeated(monkeypatch, tmp_path):
         paged_feed.fetch_page({**source, "attempts": "2"}, 1)
 
 
+def test_pages_come_and_land_compressed(spark, tmp_path):
+    base, feed = str(tmp_path / "bronze"), tmp_path / "feed"
+    source = save_answers(feed, [record(str(i), "2026-01-01T00:00:00") for i in range(7)])
+    pages = {page: gzip.compress(page.read_bytes()) for page in (feed / "after-").iterdir()}
+    for page, content in pages.items():
+        page.write_bytes(content)
+    assert pull.pull(spark, base, source) == 7 and pull.pulled_records(spark, base).count() == 7
+    landed = [name for _, _, names in os.walk(f"{base}/bronze_claims") for name in names if name.startswith("part-")]
+    assert landed and all(name.endswith(".json.gz") for name in landed)
+
+    (feed / "after-" / "1.json").write_bytes(pages[feed / "after-" / "1.json"][:-9])
+    with pytest.raises(EOFError):
+        paged_feed.fetch_page(source, 1)
+
+
 def test_scores_follow_the_feed(spark, small_dir, tmp_path):
     """A new claim for a member changes one year's scores; asking again changes nothing."""
+    # Tables of its own have a refresh store of their own, which no other test changes.
+    small_dir = shutil.copytree(small_dir, tmp_path / "tables", copy_function=shutil.copyfile).as_posix()
     before = {(r.patient_id_hash, r.payment_year): r for r in risk.patient_risk_scores(spark, small_dir).collect()}
     code = spark.read.parquet(f"{small_dir}/icd9_crosswalk.parquet").first().icd9_code
     member = spark.read.parquet(f"{small_dir}/beneficiary_summary.parquet").filter("year = 2009 AND bene_smi_cvrage_tot_mons = '12'").first().desynpuf_id

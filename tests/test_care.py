@@ -54,6 +54,11 @@ def test_episodes_join_transfers_and_keep_returns_apart(spark):
     ]
 
 
+def test_claims_are_never_gathered_to_join_episodes(spark, small_dir):
+    plan = care.care_episodes(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def dense_network(visits):
     """Patients, neighbours and influence of each provider from the full matrix of shared patients."""
     patients = defaultdict(set)

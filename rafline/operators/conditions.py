@@ -97,19 +97,14 @@ def condition_flags(conditions: DataFrame, kept_only: bool = False, max_hcc: int
     """Wide 0/1 table ``hcc_1 .. hcc_<max_hcc>`` per patient-year (year 1900 kept).
 
     Use ``kept_only=True`` for flags after suppression. Rows are the
-    patient-years with at least one mapped category either way.
+    patient-years with at least one mapped category either way. Each is one small set of
+    categories until its row is written, so memory does not hold wide rows.
     """
-    values = list(range(1, max_hcc + 1))
-    flag = F.when(F.col("kept"), 1).otherwise(0) if kept_only else F.lit(1)
-    wide = (
-        conditions.withColumn("_flag", flag)
-        .groupBy(*PATIENT_YEAR)
-        .pivot("cc_category", values)
-        .agg(F.max("_flag"))
-    )
-    return wide.select(
+    flagged = F.when(F.col("kept"), F.col("cc_category")) if kept_only else F.col("cc_category")
+    sets = conditions.groupBy(*PATIENT_YEAR).agg(F.collect_set(flagged).alias("_flagged"))
+    return sets.select(
         *PATIENT_YEAR,
-        *[F.coalesce(F.col(str(v)), F.lit(0)).cast("int").alias(f"hcc_{v}") for v in values],
+        *[F.array_contains("_flagged", F.lit(v)).cast("int").alias(f"hcc_{v}") for v in range(1, max_hcc + 1)],
     )
 
 

@@ -172,3 +172,10 @@ def test_stratified_split_is_exact_and_stable(spark):
     assert key(again) == key(split)
     other_seed = ranking.stratified_split(df, "label", 0.2, 7)
     assert key(other_seed) != key(split)
+
+
+def test_flags_are_spread_out_only_when_rows_are_written(spark):
+    rows = [("a", 2008, 1, True), ("a", 2008, 177, False), ("b", 1900, 2, False)]
+    found = conditions.condition_flags(spark.createDataFrame(rows, "patient_id_hash string, claim_year int, cc_category int, kept boolean"), kept_only=True)
+    assert {r.patient_id_hash: sum(r[2:]) for r in found.collect()} == {"a": 1, "b": 0} and found.filter("hcc_1 = 1").count() == 1
+    assert "pivot" not in found._jdf.queryExecution().optimizedPlan().toString().lower()

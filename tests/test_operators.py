@@ -179,3 +179,12 @@ def test_flags_are_spread_out_only_when_rows_are_written(spark):
     found = conditions.condition_flags(spark.createDataFrame(rows, "patient_id_hash string, claim_year int, cc_category int, kept boolean"), kept_only=True)
     assert {r.patient_id_hash: sum(r[2:]) for r in found.collect()} == {"a": 1, "b": 0} and found.filter("hcc_1 = 1").count() == 1
     assert "pivot" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_claim_versions_meet_by_the_landed_id(spark):
+    landed = spark.createDataFrame([("A", "1", "20080102", "x"), ("A", "1", "20080101", "y")], "DESYNPUF_ID string, CLM_ID string, CLM_FROM_DT string, CLM_THRU_DT string")
+    found = silver.silver_claims(landed.withColumn("CLM_PMT_AMT", F.lit("1")), "salt")
+    assert [str(r.claim_start_date) for r in found.collect()] == ["2008-01-01"]
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("DESYNPUF_ID" in line and "patient_id_hash" not in line for line in shuffles)
+    assert found.columns == silver.clean_claims(landed.withColumn("CLM_PMT_AMT", F.lit("1")), "salt").drop(silver.FINGERPRINT).columns

@@ -29,13 +29,14 @@ from tokenizers import Tokenizer, normalizers
 from rafline.llm import hashing, tables
 
 END_TOKEN = 1
-#: Text of one file, in bytes.
-PART_BYTES = 64_000_000
-#: Words whose ids a Python worker remembers, and the longest one it does.
-KNOWN_WORDS = 400_000
+#: Text of one file, in bytes. A task holds a whole file, so this bounds its memory.
+PART_BYTES = 16_000_000
+#: Words whose ids a Python worker remembers before it drops those not met again, and the longest one it does.
+KNOWN_WORDS = 100_000
 KNOWN_LENGTH = 64
-#: Text encoded at once, in bytes.
-CHUNK_BYTES = 8_000_000
+#: Text encoded at once, in bytes, and how many of its new words.
+CHUNK_BYTES = 4_000_000
+WORDS_AT_ONCE = 5_000
 
 #: Signs that often end a word and are split from its letters.
 SIGNS = frozenset(".,;:!?")
@@ -58,8 +59,8 @@ def _vocabulary(path: str) -> tuple[Tokenizer, Tokenizer, dict[str, bytes]]:
 
 
 def _encode(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
-    for at in range(0, len(words), 50_000):
-        part = words[at : at + 50_000]
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        part = words[at : at + WORDS_AT_ONCE]
         coded = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, "<u4").tobytes()
         edges = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part) + 1))
@@ -81,9 +82,11 @@ def _word_ids(words: list[str], path: str) -> list[bytes]:
     found before normalisation, so such words take the full way too.
     """
     full, simple, known = _vocabulary(path)
+    parts = [_parts(w) for w in words]
     if len(known) > KNOWN_WORDS:
+        again = {p: known[p] for p, _ in parts if p in known}
         known.clear()
-    parts = [_parts(w) for w in words]
+        known.update(again)
     new = {p for p, _ in parts if p not in known} | {*SIGNS, ""}
     plain = {w for w in new if _SIMPLE.fullmatch(w) and "<|" not in w}
     known.update(_encode(full, list(new - plain)))

@@ -71,6 +71,20 @@ def test_damage_concerns_one_document():
         token_files.read_index(memoryview(b"something else"))
 
 
+def test_only_recurring_words_are_remembered(vocabulary, monkeypatch):
+    """Words met once do not pile up in a worker's memory, and those that recur are not encoded again."""
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 50)
+    token_files._vocabulary.cache_clear()
+    known = token_files._vocabulary(vocabulary)[2]
+    for part in range(4):
+        token_files._word_ids(["the", *(f"w{part}x{i}" for i in range(60))], vocabulary)
+        assert "the" in known and len(known) < 80
+    encoded, encode = [], token_files._encode
+    monkeypatch.setattr(token_files, "_encode", lambda t, words: (encoded.extend(words), encode(t, words))[1])
+    token_files._word_ids(["the", "unheard"], vocabulary)
+    assert "unheard" in encoded and "the" not in encoded
+
+
 def test_no_documents(spark, vocabulary, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, vocabulary, str(tmp_path / "tokens"))

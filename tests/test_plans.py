@@ -1,7 +1,7 @@
 """Physical plan checks for the scoring path: broadcast lookups, no Python
 evaluation, no cartesian product, pruned and filtered scans."""
 
-from rafline.plans import common
+from rafline.plans import common, readmission
 
 
 def _plan(df) -> str:
@@ -22,3 +22,11 @@ def test_dedupe_shuffles_only_needed_columns(spark, small_dir):
     exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning(patient_id_hash" in line]
     assert exchange
     assert "PRVDR_NUM" not in plan.split("Exchange hashpartitioning(patient_id_hash")[0]
+
+
+def test_training_rows_shuffle_no_stored_claims(spark, small_dir):
+    """Stored claims and members lie by patient, so scores, labels and their joins move nothing again."""
+    rows = readmission.readmission_features(spark, small_dir)
+    plan = _plan(rows)
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning(patient_id_hash" not in plan
+    assert rows.count() > 0
